@@ -1,0 +1,33 @@
+"""Joins that stay fast when one side is small or one key is hot.
+
+``join_checked`` broadcasts the smaller side only after counting it against a
+row bound; beyond the bound it falls back to a shuffle join whose big side is
+salted, so no single key can pin a third of the big side on one task.  The
+small side is replicated once per salt value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_SALTS = 16
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salts: int = DEFAULT_SALTS,
+                 salt_source: Column | None = None) -> DataFrame:
+    """Join ``big`` to ``small`` on equal ``on`` columns (``how`` in inner, left, left_semi, left_anti).
+
+    ``small`` is counted first; its plan is computed twice when not broadcast,
+    so pass a pre-aggregated side.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how}")
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    salt = salt_source if salt_source is not None else F.rand(seed=17)
+    big_s = big.withColumn("__salt", F.pmod(F.xxhash64(salt), F.lit(salts)).cast("int"))
+    small_s = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return big_s.join(small_s, [*on, "__salt"], how).drop("__salt")
