@@ -11,12 +11,18 @@ more than ``capacity`` counters plus one batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The summary function runs in Python workers; ship it by value so workers
+# need only pandas, not this package, on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_CAPACITY = 1999
 
 
