@@ -98,6 +98,14 @@ def indexed_labels(spark: SparkSession, data_dir: str, set_aside: str | None = N
 
 # --- scoring ------------------------------------------------------------------
 
+def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the training pairs and predict the validation pairs, labels decoded."""
+    model = hashed_model(spark, data_dir)
+    val = read_split(spark, data_dir, "validation")
+    return model.score(val).select("idx", "sentence1", "sentence2", "label",
+                                   F.col("predicted_label").alias("prediction"))
+
+
 def hashed_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows scored: margin and probability toward label 1, decoded predicted label."""
     model = hashed_model(spark, data_dir)
