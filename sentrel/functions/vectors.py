@@ -17,8 +17,11 @@ def vector_struct(vec: str | Column) -> Column:
     """The vector as ``struct<type, size, indices, values>``; dense vectors get explicit indices."""
     c = F.col(vec) if isinstance(vec, str) else vec
     s = F.from_json(F.to_json(F.struct(c.alias("v"))), _VECTOR_JSON)["v"]
-    indices = F.when(s["type"] == 1, F.sequence(F.lit(0), s["size"] - 1)).otherwise(s["indices"])
-    return F.struct(s["size"].alias("size"), indices.alias("indices"), s["values"].alias("values"))
+    n = F.size(s["values"])
+    dense_indices = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    indices = F.when(s["type"] == 1, dense_indices).otherwise(s["indices"])
+    size = F.when(s["type"] == 1, n).otherwise(s["size"])
+    return F.struct(size.alias("size"), indices.alias("indices"), s["values"].alias("values"))
 
 
 def vector_entries(df: DataFrame, vec: str, index_name: str, value_name: str,

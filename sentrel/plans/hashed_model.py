@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from sentrel.functions.text import normalised_word, pair_text, whitespace_tokens
 from sentrel.functions.vectors import vector_entries
 from sentrel.operators import metrics
-from sentrel.operators.hashed import HashedModel, fit_hashed, training_rows, verdict
+from sentrel.operators.hashed import HashedModel, verdict
 from sentrel.operators.labels import is_binary_label, label_frequency_order, split_valid
-from sentrel.plans.models import (hashed_model, hashed_model_path, load_model, save_model,
+from sentrel.plans.models import (fitted_hashed, hashed_model, hashed_model_path, save_model,
                                   saved_hashed_model)
 from sentrel.session import data_key, work_path
 from sentrel.sources.splits import read_pairs, read_split, scan_split_dir, split_table, table_path
@@ -219,7 +219,7 @@ def train_and_evaluate(spark: SparkSession, train_path: str, validation_path: st
         aside.append(a)
     if set_aside_path:
         reduce(DataFrame.unionByName, aside).write.mode("overwrite").parquet(set_aside_path)
-    model = HashedModel(fit_hashed(kept["train"]))
+    model = fitted_hashed(read_pairs(spark, train_path, columns))
     save_model(model.model, model_path)
     evaluated = reduce(DataFrame.unionByName, [kept[s] for s in EVAL_SPLITS])
     scored = model.score(evaluated).persist()

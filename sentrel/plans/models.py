@@ -31,16 +31,20 @@ def _key(spark: SparkSession, kind: str, train: DataFrame, params: tuple) -> tup
     return (spark.sparkContext.applicationId, kind, fingerprint(train), params)
 
 
-def hashed_model(spark: SparkSession, data_dir: str, reg_param: float = 0.0,
-                 max_iter: int = 100) -> HashedModel:
-    """The hashed model fitted on ``<data_dir>``'s training split."""
-    train = read_split(spark, data_dir, "train")
-    key = _key(spark, "hashed", train, (reg_param, max_iter))
+def fitted_hashed(train: DataFrame, reg_param: float = 0.0, max_iter: int = 100) -> HashedModel:
+    """The hashed model fitted on ``train`` (idx, sentence1, sentence2, label), fitted once per content."""
+    key = _key(train.sparkSession, "hashed", train, (reg_param, max_iter))
     if key not in _FITTED:
         _FITTED[key] = HashedModel(fit_hashed(train, reg_param=reg_param, max_iter=max_iter))
     return _FITTED[key]
 
 
+def hashed_model(spark: SparkSession, data_dir: str, reg_param: float = 0.0,
+                 max_iter: int = 100) -> HashedModel:
+    """The hashed model fitted on ``<data_dir>``'s training split."""
+    return fitted_hashed(read_split(spark, data_dir, "train"), reg_param, max_iter)
+
+
 def vocab_model(spark: SparkSession, data_dir: str) -> VocabModel:
     """The vocabulary model fitted on ``<data_dir>``'s training split."""
     train = read_split(spark, data_dir, "train")
