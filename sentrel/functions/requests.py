@@ -28,11 +28,17 @@ MISSING_FIELD = "missing_field"
 NOT_A_STRING = "not_a_string"
 
 # JSON white space: space, tab, line feed, carriage return.
-_JSON_EDGE_SPACE = "^[ \\t\\n\\r]+|[ \\t\\n\\r]+$"
+_JSON_SPACE = " \t\n\r"
 # A JSON string literal; possessive quantifiers keep long strings from
 # exhausting the regex engine's stack.
 _JSON_STRING = '"(?:[^"\\\\]++|\\\\.)*+"'
 
+# A skeleton (strings collapsed to "") of an object whose values are all
+# scalars: it is one complete object, so the depth walk can be skipped.
+_FLAT_OBJECT = ('^\\{[ \\t\\n\\r]*(?:""[ \\t\\n\\r]*:[ \\t\\n\\r]*(?:""|[-+.0-9eE]+|true|false|null)'
+                '[ \\t\\n\\r]*(?:,[ \\t\\n\\r]*""[ \\t\\n\\r]*:[ \\t\\n\\r]*'
+                '(?:""|[-+.0-9eE]+|true|false|null)[ \\t\\n\\r]*)*)?\\}$')
+
 _ENDS_AT_LAST_CHAR = """
 aggregate(split({sk}, ''), named_struct('d', 0, 'e', -1, 'i', 0),
   (acc, ch) -> named_struct(
@@ -55,11 +61,11 @@ def decode_requests(df: DataFrame, body: str = "body", prefix: str = "") -> Data
     t = "__req_trimmed"
     sk = "__req_skeleton"
     v = "__req_variant"
-    staged = (df.withColumn(t, F.regexp_replace(F.col(body), _JSON_EDGE_SPACE, ""))
+    staged = (df.withColumn(t, F.btrim(F.col(body), F.lit(_JSON_SPACE)))
               .withColumn(v, F.expr(f"try_parse_json({t})"))
               .withColumn(sk, F.when(F.col(v).isNotNull(),
                                      F.regexp_replace(F.col(t), _JSON_STRING, '""'))))
-    whole = F.expr(_ENDS_AT_LAST_CHAR.format(sk=sk))
+    whole = F.col(sk).rlike(_FLAT_OBJECT) | F.expr(_ENDS_AT_LAST_CHAR.format(sk=sk))
     m1 = F.expr(f"variant_get({v}, '$.sentence1')")
     m2 = F.expr(f"variant_get({v}, '$.sentence2')")
     is_str1 = F.expr(f"schema_of_variant(variant_get({v}, '$.sentence1'))") == "STRING"
@@ -67,14 +73,18 @@ def decode_requests(df: DataFrame, body: str = "body", prefix: str = "") -> Data
     error = (F.when(F.col(v).isNull() | ~F.col(t).startswith("{") | ~whole, F.lit(MALFORMED))
              .when(m1.isNull() | m2.isNull(), F.lit(MISSING_FIELD))
              .when(~is_str1 | ~is_str2, F.lit(NOT_A_STRING)))
-    staged = staged.withColumn(prefix + "error", error)
-    ok = F.col(prefix + "error").isNull()
-    return (staged
-            .withColumn(prefix + "sentence1",
-                        F.when(ok, F.expr(f"try_variant_get({v}, '$.sentence1', 'string')")))
-            .withColumn(prefix + "sentence2",
-                        F.when(ok, F.expr(f"try_variant_get({v}, '$.sentence2', 'string')")))
-            .drop(t, sk, v))
+    e = "__req_error"
+    staged = staged.withColumn(e, error)
+    ok = F.col(e).isNull()
+    decoded = F.struct(
+        F.when(ok, F.expr(f"try_variant_get({v}, '$.sentence1', 'string')")).alias(prefix + "sentence1"),
+        F.when(ok, F.expr(f"try_variant_get({v}, '$.sentence2', 'string')")).alias(prefix + "sentence2"),
+        F.col(e).alias(prefix + "error"))
+    # The decoded columns come out of a one-row generator: Spark does not push
+    # filters on generator output below it, so a later ``error IS NULL`` does
+    # not copy the whole decoding into the scan's filter and run it twice.
+    keep = [c for c in df.columns if c not in (prefix + "sentence1", prefix + "sentence2", prefix + "error")]
+    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def response_json(s1: str | Column = "sentence1", s2: str | Column = "sentence2",
