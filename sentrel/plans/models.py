@@ -18,6 +18,8 @@ from sentrel.session import data_key, work_path
 from sentrel.sources.splits import read_split
 
 _FITTED: dict[tuple, object] = {}
+# (application id, path) -> the fitted model last saved there by this application.
+_SAVED: dict[tuple, object] = {}
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
@@ -74,7 +76,14 @@ def load_model(path: str) -> PipelineModel:
 
 
 def saved_hashed_model(spark: SparkSession, data_dir: str) -> HashedModel:
-    """Save the current hashed model for ``data_dir`` and load it back by path."""
+    """The hashed model for ``data_dir`` as saved at its path, loaded back by path.
+
+    The model is written once per fit and path within an application.
+    """
     path = hashed_model_path(spark, data_dir)
-    save_model(hashed_model(spark, data_dir).model, path)
+    fitted = hashed_model(spark, data_dir)
+    key = (spark.sparkContext.applicationId, path)
+    if _SAVED.get(key) is not fitted:
+        save_model(fitted.model, path)
+        _SAVED[key] = fitted
     return HashedModel(load_model(path))
