@@ -3,8 +3,8 @@
 Stages, all built into Spark ML: white-space tokens, term counts in 1000
 MurmurHash3 buckets, IDF ``ln((N+1)/(df+1))`` over training rows, labels
 indexed by descending frequency, and a logistic regression with intercept on
-standardised features.  By default there is no penalty, as in the trainer this
-package reproduces; ``reg_param`` adds an L2 penalty.
+standardised features.  By default there is no penalty; ``reg_param`` adds an
+L2 penalty.
 
 A class index is not a label: when label 1 is the more frequent class it gets
 index 0.  ``HashedModel`` decodes indices back to labels and signs margins
