@@ -6,30 +6,41 @@ costs a small part of work done per position.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 
 
 class WordCache(dict):
-    """Values by word, computed at first use.
+    """Values by word, computed at first use, for at most about ``2 * limit`` words.
 
-    ``trim`` empties the cache when it holds more than ``limit`` words. Call it
-    between documents; it bounds memory and changes no result.
+    Call ``trim`` between documents. Once ``limit`` words are held it starts
+    afresh, but keeps the last generation to draw on, so frequent words are
+    not computed again. This bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any], limit: int = 400_000):
+    def __init__(self, compute: Callable[[bytes], Any], limit: int = 300_000):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._last = compute, limit, {}
 
     def __missing__(self, word: bytes) -> Any:
-        value = self[word] = self._compute(word)
+        value = self._last.get(word)
+        if value is None:
+            value = self._compute(word)
+        self[word] = value
         return value
 
+    def missing(self, words: Iterable[bytes]) -> list[bytes]:
+        """The distinct ``words`` that are in neither generation."""
+        last = self._last
+        return [w for w in set(words).difference(self) if w not in last]
+
     def trim(self) -> None:
         if len(self) > self._limit:
+            self._last = dict(self)
             self.clear()
 
 
@@ -44,9 +55,13 @@ def word_hash(word: bytes) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def text_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple[list, list]]:
-    """Ids and UTF-8 texts of the first two columns, at most ``rows`` documents at a time."""
+def text_rows(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[tuple[list, list]]:
+    """Ids and UTF-8 texts of the first two columns, about ``size`` bytes of text at a time."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            yield part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()
+        texts = batch.column(1).cast(pa.large_binary())
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
+        start = 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
+            yield batch.column(0)[start:stop].to_pylist(), texts[start:stop].to_pylist()
+            start = stop
