@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 400
 WORDS_PER_LANGUAGE = 20_000
 HIDDEN = 12
-STEPS = 700
+STEPS = 400
 BATCH = 512
 # Longer words are cut into pieces of this many bytes.
 PIECE = 24
@@ -186,29 +187,43 @@ def _has_letter(text: bytes) -> bool:
     return bool(re.search(rb"[A-Za-z]", text)) or (not text.isascii() and any(map(str.isalpha, text.decode())))
 
 
+def identify(model: ByteGru | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, lang_pred, score`` for batches of ids and texts, in order."""
+    for ids, data, offsets in text_chunks(batches, 4 << 20):
+        raw, ends = data.tobytes(), offsets.tolist()
+        known = np.array([model is not None and _has_letter(raw[a:b]) for a, b in zip(ends, ends[1:])])
+        names, score = np.full(len(ids), UNKNOWN, object), np.zeros(len(ids))
+        if known.any():
+            starts, stops, first = find_words(data, offsets)
+            _, one, inverse = np.unique(hash_words(data, starts, stops, lower=False), return_index=True, return_inverse=True)
+            sums = _word_sums(model, data, starts[one], stops[one])
+            total = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums[inverse], axis=0, dtype=np.float64)])
+            total = (total[first[1:]] - total[first[:-1]])[known]
+            mean = total[:, :-1] / total[:, -1:]
+            names[known] = np.array(model.languages, object)[mean.argmax(1)]
+            score[known] = mean.max(1).clip(0, 1)
+        yield pa.RecordBatch.from_arrays([ids, pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+
+
 def predict(docs: DataFrame, model: ByteGru | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score`` for each row; ``score`` is the pooled probability."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(
+        lambda batches: identify(shared.value, batches), "doc_id bigint, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, model: ByteGru | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows whose text is in a language, with all their columns."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), [docs.columns.index(c) for c in (id_col, text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = shared.value
-        for ids, data, offsets in text_chunks(batches, 4 << 20):
-            raw, ends = data.tobytes(), offsets.tolist()
-            known = np.array([net is not None and _has_letter(raw[a:b]) for a, b in zip(ends, ends[1:])])
-            names, score = np.full(len(ids), UNKNOWN, object), np.zeros(len(ids))
-            if known.any():
-                starts, stops, first = find_words(data, offsets)
-                _, one, inverse = np.unique(hash_words(data, starts, stops, lower=False), return_index=True, return_inverse=True)
-                sums = _word_sums(net, data, starts[one], stops[one])
-                total = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums[inverse], axis=0, dtype=np.float64)])
-                total = (total[first[1:]] - total[first[:-1]])[known]
-                mean = total[:, :-1] / total[:, -1:]
-                names[known] = np.array(net.languages, object)[mean.argmax(1)]
-                score[known] = mean.max(1).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(names, pa.string()), pa.array(score)],
-                                             ["doc_id", "lang_pred", "score"])
-
-    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+        for batch in batches:
+            if batch.num_rows:
+                texts = pa.RecordBatch.from_arrays([batch.column(i) for i in at], ["doc_id", "text"])
+                found = pa.Table.from_batches(identify(shared.value, iter([texts])))
+                yield batch.filter(pc.not_equal(found.column("lang_pred").combine_chunks(), UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def fold(doc_id: str = "doc_id", folds: int = 4) -> F.Column:
