@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -30,6 +31,8 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 # How this family of vocabularies cuts text into chunks.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+GONE = 1 << 40
+
 
 def byte_letters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary string stands for.
@@ -50,7 +53,8 @@ class BytePairs:
             spec = json.load(file)
         letters, vocab = byte_letters(), spec["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks = {vocab[a] << 17 | vocab[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [vocab[a + b] for a, b in pairs]
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocab[letter]
@@ -61,34 +65,41 @@ class BytePairs:
         self._split = regex.compile(SPLIT)
         names = "|".join(regex.escape(s) for s in sorted(self.added, key=len, reverse=True))
         self._added = regex.compile(f"({names})") if names else None
-        self.chunks = WordCache(self._chunk_ids, 300_000)
+        self.chunks = WordCache(self._chunk_ids, 400_000)
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Apply all merges to the ids of a chunk's bytes."""
+        """Apply all merges to the ids of a chunk's bytes.
+
+        Queue entries are ``rank << 32 | position``. A merged-away symbol becomes ``GONE``, as is
+        the one past either end; no merge has it, so entries that name it are stale too.
+        """
+        ranks, merged = self.ranks, self.merged
         n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        merges = self.merges
-        queue = [(*found, i) for i in range(n - 1) if (found := merges.get((symbols[i], symbols[i + 1])))]
+        queue = [ranks[pair] << 32 | i for i, pair in enumerate(
+            [a << 17 | b for a, b in zip(symbols, symbols[1:])]) if pair in ranks]
+        if not queue:
+            return symbols
         heapify(queue)
+        after, before = [*range(1, n + 1), n], [*range(-1, n)]
+        symbols.append(GONE)
         while queue:
-            rank, merged, i = heappop(queue)
+            entry = heappop(queue)
+            i, rank = entry & 0xFFFFFFFF, entry >> 32
             j = after[i]
-            if symbols[i] < 0 or j >= n or merges.get((symbols[i], symbols[j])) != (rank, merged):
+            if ranks.get(symbols[i] << 17 | symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = merged, -1
+            symbols[i], symbols[j] = new, _ = merged[rank], GONE
             after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                if found := merges.get((merged, symbols[k])):
-                    heappush(queue, (*found, i))
+            before[k] = i
+            if (found := ranks.get(new << 17 | symbols[k])) is not None:
+                heappush(queue, found << 32 | i)
             h = before[i]
-            if h >= 0 and (found := merges.get((symbols[h], merged))):
-                heappush(queue, (*found, h))
-        return [s for s in symbols if s >= 0]
+            if (found := ranks.get(symbols[h] << 17 | new)) is not None:
+                heappush(queue, found << 32 | h)
+        return [s for s in symbols if s != GONE]
 
     def _chunk_ids(self, chunk: str) -> bytes:
-        ids = self.merge([self.byte_ids[b] for b in chunk.encode()])
-        return np.array(ids, np.int32).tobytes()
+        return array("i", self.merge([self.byte_ids[b] for b in chunk.encode()])).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; strings of added tokens become those tokens."""

@@ -13,14 +13,17 @@ length 1. Repeated rows are cut alike. Work and memory are per document.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentrel.llm.byte_pairs import byte_letters
 from sentrel.llm.storage import documents
 from sentrel.llm.words import WordCache, text_rows
 
@@ -43,37 +46,87 @@ def binary_pieces(n: int, longest: int = LONGEST) -> Iterator[tuple[int, int]]:
             start += length
 
 
-@lru_cache(maxsize=2)
-def _word_ids(tokenizer_path: str) -> WordCache:
-    """Ids by word, as little-endian 32-bit bytes; kept between the tasks of a worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds:
+    """Token ids of texts, for a tokenizer that drops white space and ignores case.
+
+    Ids come from a cache of words. Such a tokenizer also cuts a letter from the comma or full stop
+    after it, so the ids of ``word,`` are those of ``word`` and of the mark.
+    """
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._model = tokenizer.model
+        self._letters = {byte: letter for letter, byte in byte_letters().items()}
+        self._marks = {mark: self._encode([mark])[0] for mark in ",."}
+        self._cache = WordCache(lambda word: self._encode([word.decode()])[0], 500_000)
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """Little-endian 32-bit ids of each word, from one call for all."""
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        at = 4 * np.searchsorted(np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], starts)
+        packed = np.array(found.ids, "<u4").tobytes()
+        return [packed[a:b] for a, b in zip(at[:-1], at[1:])]
+
+    def _letters_only(self, word: str) -> bytes:
+        """Ids of a word of lower-case letters, which the tokenizer passes to its merges unchanged."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self._letters)
+        return struct.pack(f"<{len(tokens := self._model.tokenize(word))}I", *[t.id for t in tokens])
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Put words that the cache lacks into it."""
+        stems, others = {}, []
+        for word in words:
+            text = word.decode()
+            mark = text[-1] if text[-1] in ",." and text[-2:-1].isalpha() else ""
+            stem = text[:-1] if mark else text
+            if stem.isalpha() and stem.lower() == stem and is_normalized("NFC", stem):
+                ids = stems.get(stem)
+                if ids is None:
+                    ids = stems[stem] = self._letters_only(stem)
+                self._cache[word] = ids + self._marks[mark] if mark else ids
+            else:
+                others.append(word)
+        for start in range(0, len(others), 1000):
+            some = others[start:start + 1000]
+            self._cache.update(zip(some, self._encode([w.decode() for w in some])))
+
+    def packed(self, texts: list[bytes | None]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit bytes."""
+        cut = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]  # special tokens keep case
+        self._learn(self._cache.missing(w for words in cut for w in words))
+        packed = [b"".join(map(self._cache.__getitem__, words)) for words in cut]
+        self._cache.trim()
+        return packed
 
-    def ids(word: bytes) -> bytes:
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    return WordCache(ids)
+@lru_cache(maxsize=2)
+def _word_ids(tokenizer_path: str) -> WordIds:
+    """One encoder for all tasks of a worker."""
+    return WordIds(tokenizer_path)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
          end_id: int = END_ID, longest: int = LONGEST) -> DataFrame:
     """One row per sequence: ``doc_id, start, length, doc_tokens, ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit token ids. The tokenizer must drop white space,
-    so that a text's ids are those of its words in order.
+    ``ids`` holds little-endian unsigned 32-bit token ids. See ``WordIds`` for what the tokenizer
+    must ignore.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _word_ids(tokenizer_path)
+        encoder = _word_ids(tokenizer_path)
         for doc_ids, texts in text_rows(batches):
             owner, start, length, total, ids = [], [], [], [], []
-            for doc_id, text in zip(doc_ids, texts):
-                packed = b"".join(map(cache.__getitem__, (text or b"").split())) + end
+            for doc_id, packed in zip(doc_ids, encoder.packed(texts)):
+                packed += end
                 n = len(packed) // 4
                 for at, size in binary_pieces(n, longest):
                     owner.append(doc_id)
@@ -81,7 +134,6 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
                     length.append(size)
                     total.append(n)
                     ids.append(packed[4 * at:4 * (at + size)])
-                cache.trim()
             longs = [pa.array(x, pa.int64()) for x in (owner, start, length, total)]
             yield pa.RecordBatch.from_arrays([*longs, pa.array(ids, pa.binary())],
                                              ["doc_id", "start", "length", "doc_tokens", "ids"])
