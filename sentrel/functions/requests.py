@@ -37,7 +37,7 @@ _JSON_STRING = '"(?:[^"\\\\]++|\\\\.)*+"'
 # scalars: it is one complete object, so the depth walk can be skipped.
 _FLAT_OBJECT = ('^\\{[ \\t\\n\\r]*(?:""[ \\t\\n\\r]*:[ \\t\\n\\r]*(?:""|[-+.0-9eE]+|true|false|null)'
                 '[ \\t\\n\\r]*(?:,[ \\t\\n\\r]*""[ \\t\\n\\r]*:[ \\t\\n\\r]*'
-                '(?:""|[-+.0-9eE]+|true|false|null)[ \\t\\n\\r]*)*)?\\}$')
+                '(?:""|[-+.0-9eE]+|true|false|null)[ \\t\\n\\r]*)*+)?\\}$')
 
 _ENDS_AT_LAST_CHAR = """
 aggregate(split({sk}, ''), named_struct('d', 0, 'e', -1, 'i', 0),

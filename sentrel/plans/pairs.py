@@ -58,7 +58,7 @@ def validate_pairs(spark: SparkSession, data_dir: str, quarantine: str | None =
     bad = pairs.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull())
     path = quarantine or work_path(spark, "quarantine", data_key(data_dir), "pairs")
     bad.write.mode("overwrite").partitionBy("split").parquet(path)
-    return spark.read.parquet(path).select("split", "idx", "reason")
+    return spark.read.schema(bad.schema).parquet(path).select("split", "idx", "reason")
 
 
 def target_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentrel.functions.requests import decode_requests
-from sentrel.operators.joins import join_checked
 from sentrel.sources.requests import read_requests
 from sentrel.sources.splits import SPLITS, read_split, table_path
 
@@ -89,15 +88,13 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_with_known_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted requests matched to labelled rows with exactly the same two sentences.
 
-    The labelled side is reduced to distinct rows, then joined with a size
-    check: broadcast when small, otherwise a salted shuffle join so the hot
-    demo pair is spread over many tasks.
+    The labelled side is reduced to distinct rows. Spark broadcasts it if its size in bytes allows,
+    and otherwise splits the partitions that hold the hot demo pair.
     """
     accepted = (decoded_requests(spark, data_dir).filter(F.col("error").isNull())
                 .select("request_seq", "sentence1", "sentence2"))
     labelled = labelled_pairs(spark, data_dir)
-    matched = join_checked(accepted, labelled, ["sentence1", "sentence2"],
-                           salt_source=F.col("request_seq"))
+    matched = accepted.join(labelled, ["sentence1", "sentence2"])
     return matched.select("request_seq", "split", "idx", "label")
 
 

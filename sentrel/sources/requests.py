@@ -38,3 +38,12 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def request_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``pair_requests`` table below ``data_dir`` as a stream, be it one file or a folder of part files.
+
+    Spark streams from folders and path patterns but not from the path of one
+    file, so the table is named by a pattern that only it matches.
+    """
+    return spark.readStream.schema(REQUEST_SCHEMA).parquet(f"{data_dir.rstrip('/')}/pair_requests.parque[t]")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sentrel.functions.times import utc_day, utc_hour
 from sentrel.functions.requests import decode_requests
-from sentrel.sources.requests import request_stream
+from sentrel.sources.requests import request_log_stream
 from sentrel.streaming.sinks import (fresh_run_dir, latest_per_key, read_or_empty, run_to_end,
                                      write_batch)
 
@@ -53,7 +54,7 @@ def dedup_results(spark: SparkSession, output: str) -> DataFrame:
 def dedup_requests_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log and drop client retries, keeping each id's first arrival."""
     run = fresh_run_dir(spark, "dedup", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
+    stream = request_log_stream(spark, data_dir)
     for q in start_dedup(stream, f"{run}/out", f"{run}/checkpoint"):
         run_to_end(q)
     return dedup_results(spark, f"{run}/out")
@@ -71,7 +72,7 @@ def _hourly_batch(spark: SparkSession, output: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_requests(batch.filter(F.col("sent_at").isNotNull()))
-        hour = F.date_trunc("hour", "sent_at")
+        hour = utc_hour("sent_at")
         partial = (decoded.groupBy(F.date_format(hour, "yyyyMMdd").alias("day_key"),
                                    hour.alias("window_start"), "client_id")
                    .agg(F.count(F.lit(1)).alias("requests"),
@@ -110,7 +111,7 @@ def hourly_results(spark: SparkSession, output: str) -> DataFrame:
 def request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log; per hour of send time: requests, accepted and distinct clients."""
     run = fresh_run_dir(spark, "hourly", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
+    stream = request_log_stream(spark, data_dir)
     run_to_end(start_hourly_counts(spark, stream, f"{run}/out", f"{run}/checkpoint"))
     return hourly_results(spark, f"{run}/out")
 
@@ -138,7 +139,7 @@ def start_watermarked_counts(requests: DataFrame, output: str, checkpoint: str,
 def request_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts with a 10-minute watermark: hours closed so far, late rows dropped."""
     run = fresh_run_dir(spark, "watermarked", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
+    stream = request_log_stream(spark, data_dir)
     run_to_end(start_watermarked_counts(stream, f"{run}/out", f"{run}/checkpoint"))
     return read_or_empty(spark, f"{run}/out",
                          "window_start timestamp, window_end timestamp, requests long, accepted long")
@@ -151,8 +152,8 @@ def approx_distinct_clients_daily(spark: SparkSession, data_dir: str, rsd: float
     day stays fixed however many clients call.
     """
     run = fresh_run_dir(spark, "daily_clients", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
-    agg = stream.groupBy(F.to_date("received_at").alias("day")).agg(
+    stream = request_log_stream(spark, data_dir)
+    agg = stream.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("client_id", rsd).alias("clients"))
     q = (agg.writeStream.outputMode("update")
          .foreachBatch(lambda b, i: write_batch(b, f"{run}/out", i))

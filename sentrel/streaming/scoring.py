@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sentrel.functions.times import utc_day
 from sentrel.functions.requests import decode_requests
 from sentrel.operators.hashed import HashedModel, verdict
 from sentrel.plans.models import hashed_model_path, load_model, saved_hashed_model
-from sentrel.sources.requests import request_stream
+from sentrel.sources.requests import request_log_stream
 from sentrel.sources.splits import read_split
 from sentrel.streaming.sinks import (fresh_run_dir, latest_per_key, read_or_empty, run_to_end,
                                      write_batch)
@@ -76,7 +77,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log through the saved hashed model; return every answer and reject."""
     saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "score", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
+    stream = request_log_stream(spark, data_dir)
     run_to_end(start_scorer(stream, hashed_model_path(spark, data_dir), f"{run}/out", f"{run}/checkpoint"))
     return scorer_results(spark, f"{run}/out")
 
@@ -93,9 +94,9 @@ def daily_verdict_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: accepted requests and the share answered Related (streamed)."""
     model = saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "verdict_share", data_dir)
-    scored = score_requests(model, request_stream(spark, data_dir, "pair_requests.parquet"))
+    scored = score_requests(model, request_log_stream(spark, data_dir))
     agg = (scored.filter(F.col("error").isNull())
-           .groupBy(F.to_date("received_at").alias("day"))
+           .groupBy(utc_day("received_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("accepted"),
                 F.avg((F.col("prediction") == "Related").cast("double")).alias("related_share")))
     run_to_end(_changelog_query(agg, f"{run}/daily", f"{run}/checkpoint", "daily_verdict_share"))
@@ -115,11 +116,11 @@ def online_accuracy_known_pairs(spark: SparkSession, data_dir: str) -> DataFrame
     """Per UTC day: streamed requests matching a labelled test pair, and verdict accuracy on them."""
     model = saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "online_accuracy", data_dir)
-    scored = score_requests(model, request_stream(spark, data_dir, "pair_requests.parquet"))
+    scored = score_requests(model, request_log_stream(spark, data_dir))
     matched = scored.filter(F.col("error").isNull()).join(
         known_test_labels(spark, data_dir), ["sentence1", "sentence2"])
     correct = (F.col("prediction") == "Related").cast("long") == F.col("known_label")
-    agg = (matched.groupBy(F.to_date("received_at").alias("day"))
+    agg = (matched.groupBy(utc_day("received_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("matched"), F.avg(correct.cast("double")).alias("accuracy")))
     run_to_end(_changelog_query(agg, f"{run}/daily", f"{run}/checkpoint", "online_accuracy"))
     out = read_or_empty(spark, f"{run}/daily", "day date, matched long, accuracy double, batch_id int")

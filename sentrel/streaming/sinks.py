@@ -24,7 +24,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parqu
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     try:
         return spark.read.format(fmt).schema(schema).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentrel.operators.hashed import HashedModel
 from sentrel.plans.models import hashed_model_path, load_model, saved_hashed_model
 from sentrel.session import ensure_checkpoint_dir
-from sentrel.sources.requests import request_stream
+from sentrel.sources.requests import request_log_stream
 from sentrel.streaming.scoring import score_requests
 from sentrel.streaming.sinks import fresh_run_dir, read_or_empty, run_to_end
 
@@ -63,7 +63,7 @@ def upsert_responses_by_request(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream scored requests into a responses table keyed by request id; return the table."""
     saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "responses", data_dir)
-    stream = request_stream(spark, data_dir, "pair_requests.parquet")
+    stream = request_log_stream(spark, data_dir)
     run_to_end(start_upserts(spark, stream, hashed_model_path(spark, data_dir), f"{run}/table",
                              f"{run}/checkpoint"))
     return responses_table(spark, f"{run}/table")

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentrel.operators import metrics
-from sentrel.operators.joins import join_checked
 from sentrel.operators.sketches import heavy_hitters
 from sentrel.operators.topk import top_k_per_group
 from tests.conftest import as_bag
@@ -83,20 +82,6 @@ def test_heavy_hitters_bounds(spark):
         assert truth[v] / total - 1 / 200 <= share <= truth[v] / total
 
 
-@pytest.mark.parametrize("bound", [0, 1_000_000])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_join_checked_equals_plain_join(spark, bound, how):
-    rng = random.Random(4)
-    # A hot key holds a third of the big side.
-    big = [(i, "hot" if i % 3 == 0 else f"k{rng.randint(0, 40)}") for i in range(600)]
-    small = [(f"k{i}", i) for i in range(0, 30)] + [("hot", -1), ("hot", -2), ("zz", 9)]
-    b = spark.createDataFrame(big, "id long, key string")
-    s = spark.createDataFrame(small, "key string, v long")
-    expected = as_bag(b.join(s, ["key"], how).collect())
-    got = as_bag(join_checked(b, s, ["key"], how, max_broadcast_rows=bound, salts=4).collect())
-    assert got == expected
-
-
 def test_top_k_per_group(spark):
     rows = [("a", i, f"x{i % 5}") for i in range(50)] + [("b", 3, "y"), ("b", 1, "z")]
     df = spark.createDataFrame(rows, "g string, n long, t string")
