@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sentrel.llm.byte_pairs import byte_letters
 from sentrel.llm.storage import documents
-from sentrel.llm.words import WordCache, text_rows
+from sentrel.llm.words import WordCache, find_words, hash_words, text_chunks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -97,13 +97,21 @@ class WordIds:
             some = others[start:start + 1000]
             self._cache.update(zip(some, self._encode([w.decode() for w in some])))
 
-    def packed(self, texts: list[bytes | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit bytes."""
-        cut = [(t if b"<|" in t else t.lower()).split() if t else [] for t in texts]  # special tokens keep case
-        self._learn(self._cache.missing(w for words in cut for w in words))
-        packed = [b"".join(map(self._cache.__getitem__, words)) for words in cut]
+    def packed(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """Ids of each text (see ``text_chunks``); each distinct word is looked up once for all texts."""
+        lower = b"<|" not in data.tobytes()  # special tokens keep their case
+        starts, ends, first = find_words(data, offsets)
+        _, one, inverse = np.unique(hash_words(data, starts, ends, lower), return_index=True, return_inverse=True)
+        raw = data.tobytes().lower() if lower else data.tobytes()
+        words = [raw[a:b] for a, b in zip(starts[one].tolist(), ends[one].tolist())]
+        self._learn(self._cache.missing(words))
+        found = [self._cache[word] for word in words]
         self._cache.trim()
-        return packed
+        sizes = np.array([len(x) // 4 for x in found], np.int64)
+        begin, size = (np.cumsum(sizes) - sizes)[inverse], sizes[inverse]
+        done = np.concatenate([[0], np.cumsum(size)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(begin - done[:-1], size) + np.arange(done[-1])]
+        return np.split(ids, done[first[1:-1]])
 
 
 @lru_cache(maxsize=2)
@@ -123,10 +131,10 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_ids(tokenizer_path)
-        for doc_ids, texts in text_rows(batches):
+        for doc_ids, data, offsets in text_chunks(batches, 4 << 20):
             owner, start, length, total, ids = [], [], [], [], []
-            for doc_id, packed in zip(doc_ids, encoder.packed(texts)):
-                packed += end
+            for doc_id, ids_of in zip(doc_ids.to_pylist(), encoder.packed(data, offsets)):
+                packed = ids_of.tobytes() + end
                 n = len(packed) // 4
                 for at, size in binary_pieces(n, longest):
                     owner.append(doc_id)
