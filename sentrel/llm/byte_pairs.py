@@ -5,7 +5,8 @@ symbols form a doubly linked list, and a priority queue holds the possible
 merges by rank, leftmost first. An entry whose symbols have changed since it
 was queued is stale and skipped. Decoding concatenates vocabulary strings.
 
-Chunks repeat, so their ids are cached. A null text gives no ids, and no ids
+Chunks repeat, so their ids are cached. So are those of whatever stands between two spaces, because
+a space after anything but white space always starts a chunk. A null text gives no ids, and no ids
 give an empty text. The work is per document; nothing is shuffled.
 """
 
@@ -62,10 +63,15 @@ class BytePairs:
                         if all(c in letters for c in s)}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings |= {i: s.encode() for s, i in self.added.items()}
+        strings = [self.strings.get(i, b"") for i in range(max(self.strings) + 1)]
+        self._bytes = np.frombuffer(b"".join(strings), np.uint8)
+        self._lengths = np.array(list(map(len, strings)))
+        self._starts = np.cumsum(self._lengths) - self._lengths
         self._split = regex.compile(SPLIT)
         names = "|".join(regex.escape(s) for s in sorted(self.added, key=len, reverse=True))
         self._added = regex.compile(f"({names})") if names else None
         self.chunks = WordCache(self._chunk_ids, 400_000)
+        self.pieces = WordCache(self._piece_ids, 400_000)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply all merges to the ids of a chunk's bytes.
@@ -101,6 +107,20 @@ class BytePairs:
     def _chunk_ids(self, chunk: str) -> bytes:
         return array("i", self.merge([self.byte_ids[b] for b in chunk.encode()])).tobytes()
 
+    def _split_ids(self, text: str) -> bytes:
+        return b"".join(map(self.chunks.__getitem__, self._split.findall(text)))
+
+    def _piece_ids(self, piece: str) -> bytes | None:
+        """Ids of a space and ``piece``, or none if white space may go on behind it."""
+        return self._split_ids(" " + piece) if piece and not piece[-1].isspace() else None
+
+    def _text_ids(self, text: str) -> bytes:
+        first, *pieces = text.split(" ")
+        ids = list(map(self.pieces.__getitem__, pieces))
+        if None in ids or first[-1:].isspace() or not first:
+            return self._split_ids(text)
+        return self._split_ids(first) + b"".join(ids)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; strings of added tokens become those tokens."""
         parts = self._added.split(text) if self._added else [text]
@@ -109,13 +129,20 @@ class BytePairs:
             if part in self.added:
                 out.append(np.array([self.added[part]], np.int32).tobytes())
             else:
-                out.extend(map(self.chunks.__getitem__, self._split.findall(part)))
+                out.append(self._text_ids(part))
         self.chunks.trim()
+        self.pieces.trim()
         return np.frombuffer(b"".join(out), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray, block: int = 1 << 16) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode(errors="replace")
+        out = []
+        for at in range(0, len(ids), block):
+            part = ids[at:at + block]
+            lengths = self._lengths[part]
+            ends = np.cumsum(lengths)
+            out.append(self._bytes[np.arange(ends[-1]) + np.repeat(self._starts[part] - ends + lengths, lengths)].tobytes())
+        return b"".join(out).decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
@@ -145,7 +172,7 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [pairs.decode(ids or []) for ids in part.column(1).to_pylist()]
+                texts = [pairs.decode(ids.values.to_numpy() if ids.is_valid else []) for ids in part.column(1)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  ["doc_id", "ids", "text"])
 
