@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentrel.functions.times import utc_day
-from sentrel.functions.requests import decode_requests
+from sentrel.functions.requests import decode_requests, response_json
 from sentrel.operators.hashed import HashedModel, verdict
 from sentrel.plans.models import hashed_model_path, load_model, saved_hashed_model
 from sentrel.sources.requests import request_log_stream
@@ -20,7 +20,7 @@ from sentrel.sources.splits import read_split
 from sentrel.streaming.sinks import (fresh_run_dir, latest_per_key, read_or_empty, run_to_end,
                                      write_batch)
 
-RESPONSE_SCHEMA = "request_seq long, sentence1 string, sentence2 string, prediction string"
+RESPONSE_SCHEMA = "request_seq long, response string"
 REJECT_SCHEMA = ("request_seq long, request_id string, client_id string, received_at timestamp, "
                  "body string, error string")
 
@@ -36,9 +36,9 @@ def start_scorer(requests: DataFrame, model_path: str, output: str, checkpoint:
                  available_now: bool = True) -> StreamingQuery:
     """Start the scorer over a request stream.
 
-    Outputs below ``output``: ``responses`` (JSON lines ``{request_seq,
-    sentence1, sentence2, prediction}``) and ``rejects`` (Parquet, the raw
-    request and its error).
+    Outputs below ``output``: ``responses`` (each request's number and its
+    answer, the JSON object ``{sentence1, sentence2, prediction}``) and
+    ``rejects`` (the raw request and its error), both Parquet.
     """
     model = HashedModel(load_model(model_path))
 
@@ -48,8 +48,8 @@ def start_scorer(requests: DataFrame, model_path: str, output: str, checkpoint:
             accepted = decoded.filter(F.col("error").isNull()).select(
                 "request_seq", "sentence1", "sentence2")
             answers = model.score(accepted).select(
-                "request_seq", "sentence1", "sentence2", verdict("predicted_label").alias("prediction"))
-            write_batch(answers, f"{output}/responses", batch_id, fmt="json")
+                "request_seq", response_json(prediction=verdict("predicted_label")).alias("response"))
+            write_batch(answers, f"{output}/responses", batch_id)
             rejects = decoded.filter(F.col("error").isNotNull()).select(
                 "request_seq", "request_id", "client_id", "received_at", "body", "error")
             write_batch(rejects, f"{output}/rejects", batch_id)
@@ -64,9 +64,10 @@ def start_scorer(requests: DataFrame, model_path: str, output: str, checkpoint:
 
 def scorer_results(spark: SparkSession, output: str) -> DataFrame:
     """All answers and rejects written so far: ``request_seq, sentence1, sentence2, prediction, error``."""
-    responses = read_or_empty(spark, f"{output}/responses", RESPONSE_SCHEMA + ", batch_id int", "json")
+    responses = read_or_empty(spark, f"{output}/responses", RESPONSE_SCHEMA + ", batch_id int")
     rejects = read_or_empty(spark, f"{output}/rejects", REJECT_SCHEMA + ", batch_id int")
-    return (responses.select("request_seq", "sentence1", "sentence2", "prediction",
+    answer = F.from_json("response", "sentence1 string, sentence2 string, prediction string")
+    return (responses.select("request_seq", answer.alias("answer")).select("request_seq", "answer.*",
                              F.lit(None).cast("string").alias("error"))
             .unionByName(rejects.select("request_seq", F.lit(None).cast("string").alias("sentence1"),
                                         F.lit(None).cast("string").alias("sentence2"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -47,14 +48,14 @@ def test_scorer_restart_matches_batch(spark, scratch):
     stream = request_stream(spark, landing, "part*.parquet", max_files_per_trigger=1)
     run_to_end(scoring.start_scorer(stream, model_path, out, ckpt))
     got = scoring.scorer_results(spark, out)
+    members = {tuple(json.loads(r["response"])) for r in spark.read.parquet(f"{out}/responses").collect()}
+    assert members == {("sentence1", "sentence2", "prediction")}
     reqs = read_requests(spark, os.path.join(data_dir("odd"), "pair_requests.parquet"))
     from sentrel.plans.models import load_model
     expected = scoring.score_requests(HashedModel(load_model(model_path)), reqs).select(
         "request_seq", "sentence1", "sentence2", "prediction", "error")
     assert got.count() == reqs.count()
     assert as_bag(got.collect()) == as_bag(expected.collect())
-    responses = spark.read.json(os.path.join(out, "responses"))
-    assert set(responses.columns) >= {"sentence1", "sentence2", "prediction"}
 
 
 def test_dedup_restart_matches_batch(spark, scratch):
