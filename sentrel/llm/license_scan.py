@@ -13,6 +13,8 @@ spacing do not count. A null or empty text has no notice.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ TEMPLATES = {
     "GPL-2.0 or later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                         "General Public License as published by the Free Software Foundation; either version 2 of the "
                         "License, or (at your option) any later version.",
+    "GPL-3.0 or later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                        "General Public License as published by the Free Software Foundation, either version 3 of the "
+                        "License, or (at your option) any later version.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
@@ -46,6 +51,12 @@ TEMPLATES = {
 }
 
 
+def full_texts() -> dict[str, str]:
+    """The complete licences, as LICENSE files hold them."""
+    return {f"{file.name.removesuffix('.txt')} (full text)": file.read_text("utf-8")
+            for file in sorted(files("sentrel.llm").joinpath("licenses").iterdir(), key=lambda file: file.name)}
+
+
 def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
@@ -72,8 +83,8 @@ def _placed_bigrams(text: Column) -> Column:
 
 def _templates(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
     """``license, length, bigrams, template_size``: one row per template; ``length`` counts repeated bigrams too."""
-    rows = spark.createDataFrame(list(templates.items()), "license string, text string")
-    return rows.select("license", F.size(_pairs(F.col("text"))).alias("length"), word_bigrams(F.col("text")).alias("bigrams")).withColumn(
+    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates.items()])
+    return spark.range(1).select(F.inline(rows)).select("license", F.size(_pairs(F.col("text"))).alias("length"), word_bigrams(F.col("text")).alias("bigrams")).withColumn(
         "template_size", F.size("bigrams"))
 
 
@@ -146,7 +157,7 @@ def find_notices(docs: DataFrame, templates: dict[str, str] | None = None, least
 
     ``line`` counts from 0 and is -1 for a whole text. Repeated rows of the input repeat in ``n``.
     """
-    sets = written(_templates(docs.sparkSession, templates or TEMPLATES).coalesce(1), "license-templates")
+    sets = written(_templates(docs.sparkSession, templates or TEMPLATES | full_texts()).coalesce(1), "license-templates")
     bound = least / (2 - least)  # the smaller set has at least this share of the larger one's size
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     possible = written(_possible(texts, sets, bound), "possible-licenses")
