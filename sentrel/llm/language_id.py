@@ -213,7 +213,9 @@ def predict(docs: DataFrame, model: ByteGru | None, id_col: str = "doc_id", text
 
 
 def keep_known(docs: DataFrame, model: ByteGru | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows whose text is in a language, with all their columns."""
+    """The rows whose text is in a language, with all their columns; without a model, those with a letter."""
+    if model is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     shared, at = docs.sparkSession.sparkContext.broadcast(model), [docs.columns.index(c) for c in (id_col, text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
