@@ -14,6 +14,9 @@ it to the ``documents`` table below ``data_dir``:
 - ``byte_pairs``     byte-pair encoding and decoding
 - ``chat_format``    chat rendering with a loss mask
 - ``packing``        token sequences of power-of-two length
+- ``spelling``       rare words one edit away from frequent ones
+- ``manifest``       Merkle tree over a dataset, with a proof for each document
+- ``mixing``         sources mixed to target weights and dealt out to shards
 
 No operator needs more memory per task than a batch of rows and a bounded
 cache. Intermediate tables go below ``spark.checkpoint.dir``.
