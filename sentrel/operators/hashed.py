@@ -13,6 +13,7 @@ toward label 1, so every score it reports is about label 1.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,17 +31,14 @@ MAX_ITER = 100
 TOLERANCE = 1e-6
 
 
-def hashed_pipeline(num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
-                    reg_param: float = 0.0, tol: float = TOLERANCE) -> Pipeline:
-    return Pipeline(stages=[
-        whitespace_tokenizer("text", "words"),
-        HashingTF(inputCol="words", outputCol="rawFeatures", numFeatures=num_features),
-        IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=0),
-        StringIndexer(inputCol="label", outputCol="indexedLabel"),
-        LogisticRegression(featuresCol="features", labelCol="indexedLabel", maxIter=max_iter,
-                           regParam=reg_param, elasticNetParam=0.0, tol=tol,
-                           standardization=True, fitIntercept=True),
-    ])
+def counting_stages(num_features: int = NUM_FEATURES) -> list:
+    """The stages that learn nothing: tokens and their counts per bucket."""
+    return [whitespace_tokenizer("text", "words"),
+            HashingTF(inputCol="words", outputCol="rawFeatures", numFeatures=num_features)]
+
+
+def idf_stage() -> IDF:
+    return IDF(inputCol="rawFeatures", outputCol="features", minDocFreq=0)
 
 
 def with_text(df: DataFrame) -> DataFrame:
@@ -52,19 +50,42 @@ def training_rows(train: DataFrame) -> DataFrame:
     return with_text(train.filter(is_binary_label("label")))
 
 
-def fit_hashed(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
-               reg_param: float = 0.0, tol: float = TOLERANCE) -> PipelineModel:
-    """Fit on ``train`` (columns sentence1, sentence2, label).
+def term_counts(train: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``rawFeatures, label`` of the rows that the model learns from."""
+    return PipelineModel(stages=counting_stages(num_features)).transform(training_rows(train)).select(
+        "rawFeatures", "label")
+
+
+def fit_features(train: DataFrame, num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Tokens, counts and IDF weights alone, in one pass over ``train``; no solver runs."""
+    return PipelineModel(stages=[*counting_stages(num_features), idf_stage().fit(term_counts(train, num_features))])
 
-    Term counts are cached while the IDF and the solver pass over them and
-    released afterwards.
+
+def fit_penalties(train: DataFrame, reg_params: tuple[float, ...], num_features: int = NUM_FEATURES,
+                  max_iter: int = MAX_ITER, tol: float = TOLERANCE) -> Iterator[PipelineModel]:
+    """The model for each penalty strength; all share one pass over the texts.
+
+    Term counts, not texts, are cached while the IDF and the solver pass over
+    them, and released afterwards.
     """
-    rows = training_rows(train).select("text", "label")
-    rows = rows.persist()
+    counts = term_counts(train, num_features).persist()
     try:
-        return hashed_pipeline(num_features, max_iter, reg_param, tol).fit(rows)
+        shared = Pipeline(stages=[idf_stage(), StringIndexer(inputCol="label", outputCol="indexedLabel")]).fit(counts)
+        rows = shared.transform(counts)
+        for reg_param in reg_params:
+            solver = LogisticRegression(featuresCol="features", labelCol="indexedLabel", maxIter=max_iter,
+                                        regParam=reg_param, elasticNetParam=0.0, tol=tol,
+                                        standardization=True, fitIntercept=True)
+            yield PipelineModel(stages=[*counting_stages(num_features), *shared.stages, solver.fit(rows)])
     finally:
-        rows.unpersist()
+        counts.unpersist()
+
+
+def fit_hashed(train: DataFrame, num_features: int = NUM_FEATURES, max_iter: int = MAX_ITER,
+               reg_param: float = 0.0, tol: float = TOLERANCE) -> PipelineModel:
+    """Fit on ``train`` (columns sentence1, sentence2, label)."""
+    (model,) = fit_penalties(train, (reg_param,), num_features, max_iter, tol)
+    return model
 
 
 _SCORING_DROP = ("text", "words", "rawFeatures", "features", "rawPrediction", "probability",

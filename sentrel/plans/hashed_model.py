@@ -8,22 +8,23 @@ reports) so they can be checked and monitored on their own.
 from __future__ import annotations
 
 import argparse
+import uuid
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentrel.functions.text import normalised_word, pair_text, whitespace_tokens
 from sentrel.functions.vectors import vector_entries
 from sentrel.operators import metrics
-from sentrel.operators.hashed import HashedModel, verdict
+from sentrel.operators.hashed import HashedModel, fit_features, fit_hashed, fit_penalties, verdict, with_text
 from sentrel.operators.labels import is_binary_label, label_frequency_order, split_valid
-from sentrel.plans.models import (fitted_hashed, hashed_model, hashed_model_path, save_model,
-                                  saved_hashed_model)
+from sentrel.plans.models import hashed_model, hashed_path, save_model
 from sentrel.session import data_key, work_path
-from sentrel.sources.splits import read_pairs, read_split, scan_split_dir, split_table, table_path
-
-EVAL_SPLITS = ("validation", "test")
+from sentrel.sources.splits import (EVAL_SPLITS, for_each_split, read_pairs, read_split, scan_split_dir, split_table,
+                                    table_path)
 
 
 def _eval_rows(spark: SparkSession, data_dir: str, splits=EVAL_SPLITS) -> DataFrame:
@@ -39,17 +40,8 @@ def whitespace_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitespace_tokens(train, "text", "tokens").select("idx", "tokens")
 
 
-def _bucket_counts(model: HashedModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """Stored entries of the model's term-count vectors: ``keep, bucket, count``."""
-    counted = model.model.stages[1].transform(model.model.stages[0].transform(
-        df.withColumn("text", pair_text())))
-    return vector_entries(counted, "rawFeatures", "bucket", "count", keep).select(
-        *keep, F.col("bucket").cast("int"), F.col("count").cast("long"))
-
-
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training row, white-space token counts in the 1000 hash buckets (non-zero only)."""
-    from pyspark.ml.feature import HashingTF
     train = read_split(spark, data_dir, "train").withColumn("text", pair_text())
     counted = HashingTF(inputCol="tokens", outputCol="rawFeatures", numFeatures=1000).transform(
         whitespace_tokens(train, "text", "tokens"))
@@ -58,8 +50,8 @@ def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashed_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document frequency and IDF of every bucket 0..999, from the fitted model's IDF stage."""
-    idf = hashed_model(spark, data_dir).idf_model
+    """Document frequency and IDF of every bucket 0..999, learned from labelled training rows."""
+    idf = fit_features(read_split(spark, data_dir, "train")).stages[2]
     rows = [(i, int(d), float(w)) for i, (d, w) in
             enumerate(zip(idf.docFreq, idf.idf.toArray().tolist()))]
     return spark.createDataFrame(rows, "bucket int, doc_freq long, idf double")
@@ -67,9 +59,8 @@ def hashed_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows' bucket counts times training IDF (stored entries, zeros included)."""
-    model = hashed_model(spark, data_dir)
-    val = read_split(spark, data_dir, "validation").drop("label")
-    featured = model.transform(val)
+    features = fit_features(read_split(spark, data_dir, "train"))
+    featured = features.transform(with_text(read_split(spark, data_dir, "validation")))
     return vector_entries(featured, "features", "bucket", "value", ["idx"]).select(
         "idx", F.col("bucket").cast("int"), "value")
 
@@ -144,11 +135,6 @@ def per_word_validation_accuracy(spark: SparkSession, data_dir: str) -> DataFram
                  F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy")))
 
 
-def _margin_auc(model: HashedModel, rows: DataFrame) -> DataFrame:
-    scored = model.score(rows.filter(is_binary_label()))
-    return metrics.exact_auc(scored, ["split"], "margin")
-
-
 def auc_margin_binned(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
     """Exact AUC of margins and the evaluator's AUC from at most ``num_bins`` bins, per split."""
     model = hashed_model(spark, data_dir)
@@ -174,36 +160,32 @@ def majority_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
               .filter(is_binary_label()).groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     majority = 1 if counts.get(1, 0) > counts.get(0, 0) else 0
     rows = _eval_rows(spark, data_dir).filter(is_binary_label())
-    return (rows.groupBy("split")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.avg((F.col("label") == majority).cast("double")).alias("accuracy"))
-            .select("split", F.lit(majority).cast("long").alias("majority_label"), "rows", "accuracy"))
+    by_split = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.avg((F.col("label") == majority).cast("double")).alias("accuracy"))
+    return for_each_split(by_split, ("rows",)).select(
+        "split", F.lit(majority).cast("long").alias("majority_label"), "rows", "accuracy")
 
 
 def reg_param_sweep(spark: SparkSession, data_dir: str,
                     reg_params: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1, 1.0)) -> DataFrame:
     """Validation AUC and solver iterations of the hashed model for several L2 penalties."""
     val = read_split(spark, data_dir, "validation").filter(is_binary_label()).withColumn(
-        "split", F.lit("validation")).persist()
+        "split", F.lit("validation"))
     out = []
-    try:
-        for reg in reg_params:
-            model = hashed_model(spark, data_dir, reg_param=reg)
-            auc = _margin_auc(model, val).first()
-            out.append((float(reg), auc["auc"] if auc else None,
-                        int(model.logistic.summary.totalIterations)))
-    finally:
-        val.unpersist()
+    for reg, fitted in zip(reg_params, fit_penalties(read_split(spark, data_dir, "train"), reg_params)):
+        auc = metrics.exact_auc(HashedModel(fitted).score(val), ["split"], "margin").first()
+        out.append((float(reg), auc["auc"] if auc else None, int(fitted.stages[4].summary.totalIterations)))
     return spark.createDataFrame(out, "reg_param double, auc double, iterations int")
 
 
 # --- end to end -----------------------------------------------------------------
 
 def train_and_evaluate(spark: SparkSession, train_path: str, validation_path: str,
-                       test_path: str, model_path: str, set_aside_path: str | None = None,
+                       test_path: str, model_path: str | None = None, set_aside_path: str | None = None,
                        show: bool = False) -> DataFrame:
     """The trainer: fit on training rows, save the model, report AUC on validation and test.
 
+    Without ``model_path`` the model goes where later jobs on the same training rows look for it.
     Rows whose label is not 0 or 1 are set aside (written with their reason
     when ``set_aside_path`` is given).  With ``show``, five scored rows per
     split are printed with the decoded prediction.
@@ -219,8 +201,9 @@ def train_and_evaluate(spark: SparkSession, train_path: str, validation_path: st
         aside.append(a)
     if set_aside_path:
         reduce(DataFrame.unionByName, aside).write.mode("overwrite").parquet(set_aside_path)
-    model = fitted_hashed(read_pairs(spark, train_path, columns))
-    save_model(model.model, model_path)
+    train = read_pairs(spark, train_path, columns)
+    model = HashedModel(fit_hashed(train))
+    save_model(model.model, model_path or hashed_path(train))
     evaluated = reduce(DataFrame.unionByName, [kept[s] for s in EVAL_SPLITS])
     scored = model.score(evaluated).persist()
     try:
@@ -242,22 +225,18 @@ def train_hashed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """``train_and_evaluate`` over ``data_dir``'s splits, saving below the shared folder."""
     paths = [table_path(data_dir, split_table(s)) for s in ("train", "validation", "test")]
     return train_and_evaluate(
-        spark, *paths,
-        hashed_model_path(spark, data_dir),
-        set_aside_path=work_path(spark, "quarantine", data_key(data_dir), "training"))
+        spark, *paths, set_aside_path=work_path(spark, "quarantine", data_key(data_dir), "training"), show=True)
 
 
 def model_save_reload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation margins from the fitted model and from the same model saved and reloaded.
+    """Validation margins from the hashed model and from the same model saved and reloaded.
 
     The reload happens in a new session sharing the application, by path only.
     """
     model = hashed_model(spark, data_dir)
-    path = hashed_model_path(spark, data_dir)
+    path = work_path(spark, "models", "reloaded", uuid.uuid4().hex)
     save_model(model.model, path)
-    from pyspark.ml import PipelineModel
-    fresh = spark.newSession()
-    reloaded = HashedModel(PipelineModel.read().session(fresh).load(path))
+    reloaded = HashedModel(PipelineModel.read().session(spark.newSession()).load(path))
     val = read_split(spark, data_dir, "validation").drop("label")
     first = model.score(val).select("idx", "sentence1", "sentence2",
                                     F.col("margin").alias("margin_first"))
@@ -268,7 +247,7 @@ def model_save_reload_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_pairs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test pair with a verdict, Related or Not Related, from the saved hashed model."""
-    model = saved_hashed_model(spark, data_dir)
+    model = hashed_model(spark, data_dir)
     test = read_split(spark, data_dir, "test").drop("label")
     return model.score(test).select("idx", "sentence1", "sentence2",
                                     verdict("predicted_label").alias("prediction"))

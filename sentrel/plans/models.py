@@ -1,25 +1,27 @@
-"""Fitted models shared by the jobs of one application.
+"""Models trained once and loaded by every later job.
 
-Many jobs score with "the hashed model trained on these splits".  Fitting is
-the expensive part, so a fitted model is kept per application, keyed by the
-training table's content fingerprint (row count and a sum of row hashes) and
-the fit parameters: a changed training table gets a new fit.
+Jobs ask for "the model trained on these splits". Its path is made from the
+content of the training table and the fit's parameters, so a job in any later
+application finds the model that was saved before and loads it. Only when
+there is none is it fitted, saved, and then loaded. A changed training table has another
+path and gets a new fit.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentrel.operators.hashed import HashedModel, fit_hashed
 from sentrel.operators.vocab import VocabModel, fit_vocab
-from sentrel.session import data_key, work_path
+from sentrel.session import work_path
 from sentrel.sources.splits import read_split
 
-_FITTED: dict[tuple, object] = {}
-# (application id, path) -> the fitted model last saved there by this application.
-_SAVED: dict[tuple, object] = {}
+# Written into a model's folder after everything else, so a half-written model is not taken for one.
+COMPLETE = "_COMPLETE"
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
@@ -29,61 +31,69 @@ def fingerprint(df: DataFrame) -> tuple[int, str]:
     return int(row["n"]), str(row["h"])
 
 
-def _key(spark: SparkSession, kind: str, train: DataFrame, params: tuple) -> tuple:
-    return (spark.sparkContext.applicationId, kind, fingerprint(train), params)
+def model_path(train: DataFrame, kind: str, **params: float) -> str:
+    """Where the ``kind`` of model fitted on ``train`` with ``params`` is kept below the shared folder."""
+    content = f"{fingerprint(train)} {sorted(params.items())}"
+    return work_path(train.sparkSession, "models", kind, hashlib.sha1(content.encode()).hexdigest())
 
 
-def fitted_hashed(train: DataFrame, reg_param: float = 0.0, max_iter: int = 100) -> HashedModel:
-    """The hashed model fitted on ``train`` (idx, sentence1, sentence2, label), fitted once per content."""
-    key = _key(train.sparkSession, "hashed", train, (reg_param, max_iter))
-    if key not in _FITTED:
-        _FITTED[key] = HashedModel(fit_hashed(train, reg_param=reg_param, max_iter=max_iter))
-    return _FITTED[key]
+def _marker(spark: SparkSession, path: str):
+    """File system and path of a model's mark of completion."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, COMPLETE)
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), marker
 
 
-def hashed_model(spark: SparkSession, data_dir: str, reg_param: float = 0.0,
-                 max_iter: int = 100) -> HashedModel:
-    """The hashed model fitted on ``<data_dir>``'s training split."""
-    return fitted_hashed(read_split(spark, data_dir, "train"), reg_param, max_iter)
+def save_model(model: PipelineModel, path: str) -> None:
+    """Write all fitted stages, replacing any model saved at ``path`` before."""
+    model.write().overwrite().save(path)
+    files, marker = _marker(SparkSession.active(), path)
+    files.create(marker).close()
 
 
-def vocab_model(spark: SparkSession, data_dir: str) -> VocabModel:
-    """The vocabulary model fitted on ``<data_dir>``'s training split."""
-    train = read_split(spark, data_dir, "train")
-    key = _key(spark, "vocab", train, ())
-    if key not in _FITTED:
-        _FITTED[key] = fit_vocab(train)
-    return _FITTED[key]
+def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline by its path alone."""
+    return PipelineModel.load(path)
 
 
-def hashed_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the hashed model trained on ``data_dir`` is saved."""
-    return work_path(spark, "models", data_key(data_dir), "hashed")
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model lies at ``path``."""
+    files, marker = _marker(spark, path)
+    return files.exists(marker)
 
 
-def vocab_model_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "models", data_key(data_dir), "vocab")
+def hashed_path(train: DataFrame, reg_param: float = 0.0, max_iter: int = 100) -> str:
+    """Where the hashed model fitted on ``train`` is kept."""
+    return model_path(train, "hashed", reg_param=reg_param, max_iter=max_iter)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Write all fitted stages, replacing any model saved at ``path`` before."""
-    model.write().overwrite().save(path)
+def hashed_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the hashed model for ``data_dir``'s training split, which is fitted first if no job did so before."""
+    train = read_split(spark, data_dir, "train")
+    path = hashed_path(train)
+    if not is_saved(spark, path):
+        save_model(fit_hashed(train), path)
+    return path
 
 
-def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline by its path alone."""
-    return PipelineModel.load(path)
+def hashed_model(spark: SparkSession, data_dir: str) -> HashedModel:
+    """The saved hashed model for ``data_dir``'s training split."""
+    return HashedModel(load_model(hashed_model_path(spark, data_dir)))
 
 
-def saved_hashed_model(spark: SparkSession, data_dir: str) -> HashedModel:
-    """The hashed model for ``data_dir`` as saved at its path, loaded back by path.
+def vocab_path(train: DataFrame) -> str:
+    """Where the vocabulary model fitted on ``train`` is kept."""
+    return model_path(train, "vocab")
 
-    The model is written once per fit and path within an application.
-    """
-    path = hashed_model_path(spark, data_dir)
-    fitted = hashed_model(spark, data_dir)
-    key = (spark.sparkContext.applicationId, path)
-    if _SAVED.get(key) is not fitted:
-        save_model(fitted.model, path)
-        _SAVED[key] = fitted
-    return HashedModel(load_model(path))
+
+def vocab_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the vocabulary model for ``data_dir``'s training split, fitted first if no job did so before."""
+    train = read_split(spark, data_dir, "train")
+    path = vocab_path(train)
+    if not is_saved(spark, path):
+        save_model(fit_vocab(train).model, path)
+    return path
+
+
+def vocab_model(spark: SparkSession, data_dir: str) -> VocabModel:
+    """The saved vocabulary model for ``data_dir``'s training split."""
+    return VocabModel(load_model(vocab_model_path(spark, data_dir)))

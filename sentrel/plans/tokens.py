@@ -12,7 +12,7 @@ from sentrel.operators.labels import is_binary_label
 from sentrel.operators.sketches import heavy_hitters
 from sentrel.operators.topk import top_k_per_group
 from sentrel.session import ensure_checkpoint_dir
-from sentrel.sources.splits import read_split, scan_split_dir
+from sentrel.sources.splits import for_each_split, read_split, scan_split_dir
 
 NUM_BUCKETS = 1000
 
@@ -99,5 +99,6 @@ def oov_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = joined.groupBy("split").agg(
         F.sum("n").cast("long").alias("tokens"),
         F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(0)).cast("long").alias("oov_tokens"))
-    return agg.select("split", "tokens", "oov_tokens",
-                      F.try_divide(F.col("oov_tokens").cast("double"), F.col("tokens")).alias("oov_rate"))
+    return for_each_split(agg, ("tokens", "oov_tokens")).select(
+        "split", "tokens", "oov_tokens",
+        F.try_divide(F.col("oov_tokens").cast("double"), F.col("tokens")).alias("oov_rate"))

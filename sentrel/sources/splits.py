@@ -77,3 +77,11 @@ def read_split(spark: SparkSession, data_dir: str, split: str,
 
 
 ALL_COLUMNS = tuple(f.name for f in PAIR_SCHEMA.fields)
+
+EVAL_SPLITS = ("validation", "test")
+
+
+def for_each_split(results: DataFrame, counts: tuple[str, ...] = (), splits: tuple[str, ...] = EVAL_SPLITS) -> DataFrame:
+    """``results`` with exactly one row per split: one that is missing has 0 in ``counts`` and null elsewhere."""
+    fixed = results.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    return fixed.join(results, "split", "left").fillna(0, list(counts)).select(results.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,19 +80,25 @@ def _hourly_batch(spark: SparkSession, output: str):
                    .agg(F.count(F.lit(1)).alias("requests"),
                         F.sum(F.col("error").isNull().cast("long")).alias("accepted")))
         write_batch(partial, f"{output}/hour_clients", batch_id, partition_cols=("day_key",))
-        touched = partial.select("day_key", "window_start").distinct()
-        so_far = read_or_empty(spark, f"{output}/hour_clients", HOUR_PAIRS_SCHEMA)
-        # One row per hour touched by this batch, recounted over every batch so far;
-        # day partitions not touched are pruned by the semi join.
-        updated = (so_far.join(touched, ["day_key", "window_start"], "left_semi")
-                   .groupBy("window_start")
-                   .agg(F.sum("requests").alias("requests"), F.sum("accepted").alias("accepted"),
-                        F.count_distinct("client_id").alias("clients")))
-        write_batch(updated, f"{output}/hourly", batch_id)
+        updated = touched_hours(read_or_empty(spark, f"{output}/hour_clients", HOUR_PAIRS_SCHEMA), batch_id)
+        write_batch(updated.groupBy("window_start").agg(
+            F.sum("requests").alias("requests"), F.sum("accepted").alias("accepted"),
+            F.count_distinct("client_id").alias("clients")), f"{output}/hourly", batch_id)
 
     return handle
 
 
+def touched_hours(so_far: DataFrame, batch_id: int) -> DataFrame:
+    """The counts, over all batches, of the hours that batch ``batch_id`` touched.
+
+    Its days, a handful, are named in the plan, so the partitions of all other days are never listed or read.
+    """
+    own = so_far.filter(F.col("batch_id") == batch_id)
+    days = [r["day_key"] for r in own.select("day_key").distinct().collect()]
+    return (so_far.filter(F.col("day_key").isin(days))
+            .join(own.select("day_key", "window_start").distinct(), ["day_key", "window_start"], "left_semi"))
+
+
 def start_hourly_counts(spark: SparkSession, requests: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Hourly requests, accepted requests and distinct clients by send time.
@@ -116,33 +124,69 @@ def request_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_results(spark, f"{run}/out")
 
 
+LATEST_SCHEMA = "latest timestamp, batch_id int"
+CLOSING_SCHEMA = "window_start timestamp, requests long, accepted long, batch_id int"
+LATE_SCHEMA = ("request_seq long, request_id string, client_id string, sent_at timestamp, received_at timestamp, "
+               "window_start timestamp, watermark timestamp, batch_id int")
+
+
+def _watermark(spark: SparkSession, output: str, delay: str, before: int | None = None) -> dt.datetime | None:
+    """The latest send time of all batches, or those earlier than ``before``, less ``delay``."""
+    latest = read_or_empty(spark, f"{output}/latest", LATEST_SCHEMA)
+    earlier = latest if before is None else latest.filter(F.col("batch_id") < before)
+    return earlier.agg((F.max("latest") - F.expr(f"INTERVAL {delay}")).alias("at")).first()["at"]
+
+
 def start_watermarked_counts(requests: DataFrame, output: str, checkpoint: str,
                              watermark: str = "10 minutes",
                              available_now: bool = True) -> StreamingQuery:
     """Hourly counts by send time that close an hour once the watermark passes it.
 
-    Rows arriving after their hour closed are dropped.  Closed hours are
-    appended once to a Parquet folder (the file sink is exactly-once).
+    The watermark of a batch is the latest send time of the batches before it, less the delay. A row
+    whose hour is closed by then is not counted but listed, with the watermark that it missed. (Spark's own watermark
+    drops such rows without a trace.) Each batch writes its counts, its late rows and its latest send time
+    under its number, so a batch that runs again replaces what it wrote.
     """
-    decoded = decode_requests(requests.filter(F.col("sent_at").isNotNull()))
-    agg = (decoded.withWatermark("sent_at", watermark)
-           .groupBy(F.window("sent_at", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("requests"),
-                F.sum(F.col("error").isNull().cast("long")).alias("accepted"))
-           .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "requests", "accepted"))
-    w = (agg.writeStream.outputMode("append").format("parquet").option("path", output)
+    spark = requests.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        at = F.lit(_watermark(spark, output, watermark, before=batch_id)).cast("timestamp")
+        hour = utc_hour("sent_at")
+        rows = (decode_requests(batch.filter(F.col("sent_at").isNotNull()))
+                .withColumns({"window_start": hour, "watermark": at})
+                .withColumn("late", F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 hour") <= at, F.lit(False))))
+        write_batch(rows.filter("late").select("request_seq", "request_id", "client_id", "sent_at", "received_at",
+                                               "window_start", "watermark"), f"{output}/late", batch_id)
+        write_batch(rows.filter("NOT late").groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error").isNull()).alias("accepted")),
+            f"{output}/counts", batch_id)
+        write_batch(rows.agg(F.max("sent_at").alias("latest")), f"{output}/latest", batch_id)
+
+    w = (requests.writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint).queryName("request_counts_watermarked"))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
+def closed_hours(spark: SparkSession, output: str, watermark: str = "10 minutes") -> DataFrame:
+    """``window_start, window_end, requests, accepted`` of the hours that no further row can change."""
+    end = F.col("window_start") + F.expr("INTERVAL 1 hour")
+    counts = read_or_empty(spark, f"{output}/counts", CLOSING_SCHEMA)
+    return (counts.filter(end <= F.lit(_watermark(spark, output, watermark)).cast("timestamp"))
+            .groupBy("window_start", end.alias("window_end"))
+            .agg(F.sum("requests").alias("requests"), F.sum("accepted").alias("accepted")))
+
+
+def too_late(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that arrived after their hour was closed, with the watermark at that time."""
+    return read_or_empty(spark, f"{output}/late", LATE_SCHEMA)
+
+
 def request_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts with a 10-minute watermark: hours closed so far, late rows dropped."""
+    """Hourly counts with a 10-minute watermark: hours closed so far. Late rows are listed beside them."""
     run = fresh_run_dir(spark, "watermarked", data_dir)
     stream = request_log_stream(spark, data_dir)
     run_to_end(start_watermarked_counts(stream, f"{run}/out", f"{run}/checkpoint"))
-    return read_or_empty(spark, f"{run}/out",
-                         "window_start timestamp, window_end timestamp, requests long, accepted long")
+    return closed_hours(spark, f"{run}/out")
 
 
 def approx_distinct_clients_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

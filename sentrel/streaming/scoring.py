@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sentrel.functions.times import utc_day
 from sentrel.functions.requests import decode_requests, response_json
 from sentrel.operators.hashed import HashedModel, verdict
-from sentrel.plans.models import hashed_model_path, load_model, saved_hashed_model
+from sentrel.plans.models import hashed_model, hashed_model_path, load_model
+from sentrel.plans.serving import ACCEPTED, answer_requests
 from sentrel.sources.requests import request_log_stream
-from sentrel.sources.splits import read_split
+from sentrel.sources.splits import read_split, table_path
 from sentrel.streaming.sinks import (fresh_run_dir, latest_per_key, read_or_empty, run_to_end,
                                      write_batch)
 
@@ -76,7 +77,6 @@ def scorer_results(spark: SparkSession, output: str) -> DataFrame:
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log through the saved hashed model; return every answer and reject."""
-    saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "score", data_dir)
     stream = request_log_stream(spark, data_dir)
     run_to_end(start_scorer(stream, hashed_model_path(spark, data_dir), f"{run}/out", f"{run}/checkpoint"))
@@ -93,7 +93,7 @@ def _changelog_query(agg: DataFrame, path: str, checkpoint: str, name: str) -> S
 
 def daily_verdict_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: accepted requests and the share answered Related (streamed)."""
-    model = saved_hashed_model(spark, data_dir)
+    model = hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "verdict_share", data_dir)
     scored = score_requests(model, request_log_stream(spark, data_dir))
     agg = (scored.filter(F.col("error").isNull())
@@ -113,16 +113,62 @@ def known_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("labels") == 1).drop("labels"))
 
 
+def start_accuracy(requests: DataFrame, model: HashedModel, known: DataFrame, output: str, checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Per batch and UTC day, how many requests ask about a ``known`` pair and how many verdicts were right.
+
+    A batch is reduced to one row per day and pair before the join, so a pair that
+    everybody asks about does not land in one task request by request.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        asked = decode_requests(batch).filter(F.col("error").isNull()).groupBy(
+            utc_day("received_at").alias("day"), "sentence1", "sentence2").agg(F.count(F.lit(1)).alias("n"))
+        right = F.col("predicted_label") == F.col("known_label")
+        matched = model.score(asked.join(known, ["sentence1", "sentence2"]))
+        write_batch(matched.groupBy("day").agg(
+            F.sum("n").alias("matched"), F.sum(F.when(right, F.col("n")).otherwise(0)).alias("right")), output, batch_id)
+
+    writer = (requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+              .queryName("online_accuracy"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def online_accuracy_known_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: streamed requests matching a labelled test pair, and verdict accuracy on them."""
-    model = saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "online_accuracy", data_dir)
-    scored = score_requests(model, request_log_stream(spark, data_dir))
-    matched = scored.filter(F.col("error").isNull()).join(
-        known_test_labels(spark, data_dir), ["sentence1", "sentence2"])
-    correct = (F.col("prediction") == "Related").cast("long") == F.col("known_label")
-    agg = (matched.groupBy(utc_day("received_at").alias("day"))
-           .agg(F.count(F.lit(1)).alias("matched"), F.avg(correct.cast("double")).alias("accuracy")))
-    run_to_end(_changelog_query(agg, f"{run}/daily", f"{run}/checkpoint", "online_accuracy"))
-    out = read_or_empty(spark, f"{run}/daily", "day date, matched long, accuracy double, batch_id int")
-    return latest_per_key(out, ["day"])
+    run_to_end(start_accuracy(request_log_stream(spark, data_dir), hashed_model(spark, data_dir),
+                              known_test_labels(spark, data_dir), f"{run}/daily", f"{run}/checkpoint"))
+    out = read_or_empty(spark, f"{run}/daily", "day date, matched long, right long, batch_id int")
+    return out.groupBy("day").agg(F.sum("matched").alias("matched"), F.sum("right").alias("right")).select(
+        "day", "matched", (F.col("right") / F.col("matched")).alias("accuracy"))
+
+
+def compare_answers(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """``request_seq, streamed, batch, same`` for every request that either side answered.
+
+    Both have ``request_seq, prediction``. A request that only one side answered is a difference too.
+    """
+    both = (streamed.select("request_seq", F.col("prediction").alias("streamed"))
+            .join(batch.select("request_seq", F.col("prediction").alias("batch")), "request_seq", "full"))
+    return both.withColumn("same", F.coalesce(F.col("streamed") == F.col("batch"), F.lit(False)))
+
+
+def check_agreement(spark: SparkSession, requests: DataFrame, requests_path: str, model_path: str, output: str) -> DataFrame:
+    """Answer the same log as a stream and as a batch and compare; those that differ also go to ``output``/different.
+
+    ``requests`` is the stream of the table at ``requests_path``.
+    """
+    run_to_end(start_scorer(requests, model_path, f"{output}/stream", f"{output}/checkpoint"))
+    streamed = scorer_results(spark, f"{output}/stream").filter(F.col("error").isNull())
+    batch = answer_requests(spark, model_path, requests_path, f"{output}/batch").filter(F.col("status") == ACCEPTED)
+    verdicts = batch.select("request_seq", F.get_json_object("response", "$.prediction").alias("prediction"))
+    compare_answers(streamed, verdicts).write.parquet(f"{output}/compared")
+    compared = spark.read.parquet(f"{output}/compared")
+    compared.filter(~F.col("same")).write.parquet(f"{output}/different")
+    return compared
+
+
+def stream_batch_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted request's verdict from the stream and from the batch job, which should never differ."""
+    return check_agreement(spark, request_log_stream(spark, data_dir), table_path(data_dir, "pair_requests"),
+                           hashed_model_path(spark, data_dir), fresh_run_dir(spark, "agreement", data_dir))

@@ -1,69 +1,90 @@
-"""A responses table with one current row per request id, merged as scored requests arrive.
+"""A responses table with one current row per request id, kept as a log of changes.
 
-Without a table format that supports MERGE, the table is Parquet partitioned
-by a hash bucket of the id.  A merge reads only the buckets the new rows
-touch, keeps the newest row per id (latest received_at, then larger
-request_seq), cuts the lineage with a reliable checkpoint, and overwrites just
-those buckets.  Merging the same rows twice gives the same table.
+A batch only ever adds: its newest response per request id goes into a folder of its own.
+Readers take the newest row per id (latest received_at, then larger request_seq). So no old row is
+rewritten, a crash between two files loses nothing, and a batch that runs again replaces just what it wrote.
+
+``compact`` folds all changes so far into a snapshot, after which readers start from there. A
+snapshot counts only once it is complete, and it replaces no file that a reader may have open. Changes
+that a snapshot covers, and older snapshots, are no longer read; their removal is left to the storage's
+retention rules.
+
+The stream's checkpoint lies in the table's folder, so batch numbers and changes always belong together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sentrel.operators.hashed import HashedModel
-from sentrel.plans.models import hashed_model_path, load_model, saved_hashed_model
-from sentrel.session import ensure_checkpoint_dir
+from sentrel.plans.models import hashed_model_path, load_model
 from sentrel.sources.requests import request_log_stream
 from sentrel.streaming.scoring import score_requests
-from sentrel.streaming.sinks import fresh_run_dir, read_or_empty, run_to_end
+from sentrel.streaming.sinks import fresh_run_dir, read_or_empty, run_to_end, write_batch
 
+COLUMNS = ("received_at", "request_seq", "sentence1", "sentence2", "prediction")
 TABLE_SCHEMA = ("request_id string, received_at timestamp, request_seq long, sentence1 string, "
-                "sentence2 string, prediction string, bucket int")
-DEFAULT_BUCKETS = 64
+                "sentence2 string, prediction string")
+
 
+def newest(rows: DataFrame) -> DataFrame:
+    """One row per request id: the latest received, of equal ones the one with the larger number."""
+    return (rows.groupBy("request_id").agg(F.max(F.struct(*COLUMNS)).alias("row"))
+            .select("request_id", "row.*"))
 
-def merge_responses(spark: SparkSession, table: str, updates: DataFrame,
-                    buckets: int = DEFAULT_BUCKETS) -> None:
+
+def merge_responses(table: str, updates: DataFrame, batch_id: int) -> None:
     """Merge ``updates`` into ``table`` by request_id: update a match, insert otherwise."""
-    ensure_checkpoint_dir(spark)
-    cols = ["request_id", "received_at", "request_seq", "sentence1", "sentence2", "prediction"]
-    incoming = updates.select(*cols).withColumn(
-        "bucket", F.pmod(F.xxhash64("request_id"), F.lit(buckets)).cast("int"))
-    touched = incoming.select("bucket").distinct()
-    existing = read_or_empty(spark, table, TABLE_SCHEMA).join(touched, "bucket", "left_semi")
-    newest = (existing.unionByName(incoming)
-              .groupBy("request_id", "bucket")
-              .agg(F.max(F.struct("received_at", "request_seq", "sentence1", "sentence2",
-                                  "prediction")).alias("r"))
-              .select("request_id", "r.*", "bucket"))
-    merged = newest.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-
-
-def start_upserts(spark: SparkSession, requests: DataFrame, model_path: str, table: str,
-                  checkpoint: str, available_now: bool = True):
+    write_batch(newest(updates), f"{table}/changes", batch_id)
+
+
+def _last_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The last batch that the newest complete snapshot covers."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/snapshots/upto=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("upto=")) for f in found), default=None)
+
+
+def current_responses(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The current row of each request id, or that after batch ``upto``."""
+    changes = read_or_empty(spark, f"{table}/changes", TABLE_SCHEMA + ", batch_id int")
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    covered = _last_snapshot(spark, table)
+    if covered is None:
+        return newest(changes)
+    old = spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/snapshots/upto={covered}")
+    return newest(old.unionByName(changes.filter(F.col("batch_id") > covered).drop("batch_id")))
+
+
+def compact(spark: SparkSession, table: str) -> int | None:
+    """Fold all changes so far into a new snapshot and return the last batch it covers; None if nothing is new."""
+    last = read_or_empty(spark, f"{table}/changes", TABLE_SCHEMA + ", batch_id int").agg(F.max("batch_id")).first()[0]
+    if last is None or last == _last_snapshot(spark, table):
+        return None
+    current_responses(spark, table, last).write.mode("overwrite").parquet(f"{table}/snapshots/upto={last}")
+    return last
+
+
+def start_upserts(requests: DataFrame, model_path: str, table: str, available_now: bool = True) -> StreamingQuery:
     """Score accepted requests with an id and merge each micro-batch into ``table``."""
     model = HashedModel(load_model(model_path))
     scored = score_requests(model, requests).filter(
         F.col("error").isNull() & F.col("request_id").isNotNull())
-    w = (scored.writeStream.foreachBatch(lambda b, i: merge_responses(spark, table, b))
-         .option("checkpointLocation", checkpoint).queryName("upsert_responses"))
+    w = (scored.writeStream.foreachBatch(lambda rows, batch_id: merge_responses(table, rows, batch_id))
+         .option("checkpointLocation", f"{table}/checkpoint").queryName("upsert_responses"))
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def responses_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_or_empty(spark, table, TABLE_SCHEMA).select(
+    return current_responses(spark, table).select(
         "request_id", "request_seq", "sentence1", "sentence2", "prediction")
 
 
 def upsert_responses_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream scored requests into a responses table keyed by request id; return the table."""
-    saved_hashed_model(spark, data_dir)
     run = fresh_run_dir(spark, "responses", data_dir)
-    stream = request_log_stream(spark, data_dir)
-    run_to_end(start_upserts(spark, stream, hashed_model_path(spark, data_dir), f"{run}/table",
-                             f"{run}/checkpoint"))
+    run_to_end(start_upserts(request_log_stream(spark, data_dir), hashed_model_path(spark, data_dir), f"{run}/table"))
     return responses_table(spark, f"{run}/table")
