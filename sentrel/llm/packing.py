@@ -63,7 +63,7 @@ class WordIds:
         self._model = tokenizer.model
         self._letters = {byte: letter for letter, byte in byte_letters().items()}
         self._marks = {mark: self._encode([mark])[0] for mark in ",."}
-        self._cache = WordCache(lambda word: self._encode([word.decode()])[0], 500_000)
+        self._cache = WordCache(lambda word: self._encode([word.decode()])[0], 60_000)
 
     def _encode(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word, from one call for all."""
@@ -90,12 +90,13 @@ class WordIds:
                 ids = stems.get(stem)
                 if ids is None:
                     ids = stems[stem] = self._letters_only(stem)
-                self._cache[word] = ids + self._marks[mark] if mark else ids
+                self._cache.put(word, ids + self._marks[mark] if mark else ids)
             else:
                 others.append(word)
         for start in range(0, len(others), 1000):
             some = others[start:start + 1000]
-            self._cache.update(zip(some, self._encode([w.decode() for w in some])))
+            for word, ids in zip(some, self._encode([w.decode() for w in some])):
+                self._cache.put(word, ids)
 
     def packed(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Ids of each text (see ``text_chunks``); each distinct word is looked up once for all texts."""

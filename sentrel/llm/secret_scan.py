@@ -16,8 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +47,7 @@ HARMLESS = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
     r"|[0-9+/_=-]+"  # numbers and rules
-    r"|[A-Za-z]?[a-z]*(?:[_/-][A-Za-z]?[a-z]*)+[0-9]{0,4}")  # snake case and paths
+    r"|(?:[A-Za-z][a-z]*)?(?:[_/-](?:[A-Za-z][a-z]*)?)+[0-9]{0,4}")  # snake case and paths
 
 _IN_STRING = bytes(120 if chr(b).isascii() and (chr(b).isalnum() or chr(b) in "+/_=-") else 32 for b in range(256))
 _IN_HEX = bytes(120 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
@@ -84,9 +86,10 @@ def find(text: str, ranks_path: str) -> list[tuple[str, int, int]]:
     if b"x" * 24 in raw.translate(_IN_HEX):
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if b"x" * LEAST_LENGTH in raw.translate(_IN_STRING):
-        known = sorted(found, key=lambda x: x[1])
+        known = sorted((a, b) for _, a, b in found)
+        starts, ends = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
         found += [("random", *m.span()) for m in STRING.finditer(text)
-                  if not any(a < m.end() and m.start() < b for _, a, b in known) and is_random(m[0], ranks_path)]
+                  if ends[bisect_left(starts, m.end())] <= m.start() and is_random(m[0], ranks_path)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

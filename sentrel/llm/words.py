@@ -15,30 +15,38 @@ import pyarrow as pa
 
 
 class WordCache(dict):
-    """Values by word, computed at first use, for at most about ``2 * limit`` words.
+    """Values by word, computed at first use, for at most about ``2 * limit`` words of up to ``longest`` characters.
 
-    Call ``trim`` between documents. Once ``limit`` words are held it starts
+    Call ``trim`` between documents. It forgets long words, which seldom repeat. Once ``limit`` words are held it starts
     afresh, but keeps the last generation to draw on, so frequent words are
     not computed again. This bounds memory and changes no result.
     """
 
-    def __init__(self, compute: Callable[[bytes], Any], limit: int = 300_000):
+    def __init__(self, compute: Callable[[bytes], Any], limit: int = 300_000, longest: int = 64):
         super().__init__()
-        self._compute, self._limit, self._last = compute, limit, {}
+        self._compute, self._limit, self._longest, self._last, self._long = compute, limit, longest, {}, []
 
     def __missing__(self, word: bytes) -> Any:
         value = self._last.get(word)
         if value is None:
             value = self._compute(word)
-        self[word] = value
+        self.put(word, value)
         return value
 
+    def put(self, word: bytes, value: Any) -> None:
+        self[word] = value
+        if len(word) > self._longest:
+            self._long.append(word)
+
     def missing(self, words: Iterable[bytes]) -> list[bytes]:
         """The distinct ``words`` that are in neither generation."""
         last = self._last
         return [w for w in set(words).difference(self) if w not in last]
 
     def trim(self) -> None:
+        for word in self._long:
+            self.pop(word, None)
+        self._long.clear()
         if len(self) > self._limit:
             self._last = dict(self)
             self.clear()
