@@ -77,6 +77,31 @@ def score_unlabelled_pairs(spark: SparkSession, data_dir: str, model_path: str |
     return scored.select("sentence_a", "sentence_b", "requests", "clients", "p_related")
 
 
+def changed_verdicts(requests: DataFrame, served: HashedModel, candidate: VocabModel) -> DataFrame:
+    """Each requested pair with both models' verdicts, and how many requests and clients asked for it.
+
+    ``requests`` are accepted ones. They are reduced to one row per pair of exact strings before any model sees them.
+    """
+    asked = requests.groupBy("sentence1", "sentence2").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("client_id").alias("clients"))
+    columns = ["sentence1", "sentence2", "requests", "clients"]
+    now = served.score(asked).select(*columns, verdict().alias("served"))
+    new = candidate.score(now).withColumn("candidate", verdict())
+    return new.select(*columns, "served", "candidate", (F.col("served") != F.col("candidate")).alias("changed"))
+
+
+def preview_model_change(spark: SparkSession, served_path: str, candidate_path: str, requests_path: str) -> DataFrame:
+    """Compare the saved hashed model at ``served_path`` with the saved vocabulary model at ``candidate_path``."""
+    accepted = decode_requests(read_requests(spark, requests_path)).filter(F.col("error").isNull())
+    return changed_verdicts(accepted, HashedModel(load_model(served_path)), VocabModel(load_model(candidate_path)))
+
+
+def model_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested pairs would get another verdict if the vocabulary model replaced the hashed one."""
+    return preview_model_change(spark, hashed_model_path(spark, data_dir), vocab_model_path(spark, data_dir),
+                                table_path(data_dir, "pair_requests"))
+
+
 def drift_by_client(verdicts: DataFrame) -> DataFrame:
     """Per client and day, the share answered Related beside the same share over all earlier days.
 
