@@ -7,7 +7,8 @@ those. Bigrams meet the few template bigrams in a broadcast join.
 
 In the texts that are left, each line is a unit, and so is a text of several lines. Notices
 also lie inside lines or run over several, so windows of about each template's
-length slide over all words of the text. Case, punctuation, comment signs and
+length slide over all words of the text. Licences quote each other's wording, so of the
+templates that match the same part of a text only the best one counts. Case, punctuation, comment signs and
 spacing do not count. A null or empty text has no notice.
 """
 
@@ -114,8 +115,24 @@ def _units(texts: DataFrame, sets: DataFrame, least: float, bound: float) -> Dat
               .groupBy("doc_id", "line", "license", "size", "template_size").agg(F.count("*").alias("common"),
                                                                               F.count_distinct("bigram").alias("distinct")))
     dice = 2 * F.col("distinct") / (F.col("size") + F.col("template_size"))
-    return common.where(dice >= least).select(
+    best = F.max(F.struct("dice", "license")).over(Window.partitionBy("doc_id", "line"))
+    return (common.where(dice >= least).select(
         "doc_id", "line", "license", dice.alias("dice"), F.floor(F.col("common") / F.col("distinct")).alias("n"))
+        .withColumn("best", best).where("license = best.license").drop("best"))
+
+
+def _best_in_place(matches: DataFrame) -> DataFrame:
+    """Of matches of about the same part of a text, only the best one; of equally good ones, the last by name.
+
+    ``matches`` has ``row, license, length, start, size, dice``. Two compete if their templates' lengths differ by less
+    than a factor of two and their middles lie within about half a length. So a notice inside a whole licence stays.
+    """
+    scale = F.floor(2 * F.log2("length")).cast("int")
+    seen = matches.withColumn("own", scale).withColumn("scale", F.explode(F.array(scale - 1, scale, scale + 1))).withColumn(
+        "middle", F.floor((F.col("start") + F.col("size") / 2) * UNIT / F.pow(F.lit(2.0), F.col("scale") / 2)))
+    around = Window.partitionBy("row", "scale").orderBy("middle").rangeBetween(-UNIT // 2, UNIT // 2)
+    return (seen.withColumn("best", F.max(F.struct("dice", "license")).over(around))
+            .where("scale = own AND license = best.license").drop("own", "scale", "middle", "best"))
 
 
 def _windows(texts: DataFrame, possible: DataFrame, sets: DataFrame, least: float, bound: float) -> DataFrame:
@@ -143,12 +160,12 @@ def _windows(texts: DataFrame, possible: DataFrame, sets: DataFrame, least: floa
         "top", F.max("window").over(own.orderBy("spot").rangeBetween(-UNIT // 2, UNIT // 2))).where("window = top")
     part = F.slice("placed", 2 - F.col("window.end") - F.col("window.size"), F.col("window.size"))
     found = (ends.join(texts.select("row", "doc_id", "placed"), "row").join(F.broadcast(sets), "license")
-             .select("doc_id", "license", "bigrams", "template_size", part.alias("part"))
-             .select("doc_id", "license", "bigrams", "template_size", F.col("part")[0]["line"].alias("line"),
-                     F.array_distinct("part.bigram").alias("own")))
+             .select("row", "doc_id", "license", "length", "bigrams", "template_size", part.alias("part"),
+                     (1 - F.col("window.end") - F.col("window.size")).alias("start"), F.col("window.size").alias("size"))
+             .select("*", F.col("part")[0]["line"].alias("line"), F.array_distinct("part.bigram").alias("own")))
     dice = 2 * F.size(F.array_intersect("own", "bigrams")) / (F.size("own") + F.col("template_size"))
-    return (found.select("doc_id", "line", "license", dice.alias("dice")).where(F.col("dice") >= least)
-            .groupBy("doc_id", "line", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("n")))
+    matches = found.select("row", "doc_id", "line", "license", "length", "start", "size", dice.alias("dice")).where(F.col("dice") >= least)
+    return (_best_in_place(matches).groupBy("doc_id", "line", "license").agg(F.max("dice").alias("dice"), F.count("*").alias("n")))
 
 
 def find_notices(docs: DataFrame, templates: dict[str, str] | None = None, least: float = LEAST_DICE,
