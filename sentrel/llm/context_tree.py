@@ -1,8 +1,8 @@
 """Code length of a text under context-tree weighting.
 
 A text is a sequence of words, each followed by a space, and an end mark. The
-model predicts byte by byte from the bytes before it in the same word, up to
-``DEPTH`` of them; positions before the word count as spaces. A byte is eight
+model predicts byte by byte from the ``DEPTH`` bytes before it, across words, so the
+order of words counts; positions before the text count as spaces. A byte is eight
 binary decisions. For each context of each depth, a decision has a Krichevsky-Trofimov
 estimate, and context-tree weighting mixes the depths by how well each
 one codes the training text.
@@ -12,8 +12,9 @@ empty one; the mixture is then carried back down. Both grow with the corpus, so
 stay distributed. Scoring uses the common part of the tables from a broadcast whose
 size ``COMMON_WORD`` and ``COMMON_CONTEXT`` bound, and a shuffle join for the rest.
 
-A null text counts as empty: it has only the end mark. Words are compared by 64-bit
-hashes, with A-Z as a-z. Contexts that occur in no training text have no say.
+A null text counts as empty: it has only the end mark. Repeated rows are learned from and
+scored one by one. Words are compared by 64-bit hashes, with A-Z as a-z. Contexts that occur in
+no training text have no say; without any training text each decision is even.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sentrel.llm.language_id import fold
 from sentrel.llm.storage import documents, written
-from sentrel.llm.words import find_words, hash_words, text_chunks
+from sentrel.llm.words import SPACE, find_words, hash_words, text_chunks
 
 DEPTH = 5
 # The shares of all words and of all bytes from which on a word or a context is broadcast: there are
@@ -36,6 +38,7 @@ DEPTH = 5
 COMMON_WORD = 2.5e-7
 COMMON_CONTEXT = 1e-6
 END = 0x0A
+BLOCK = 1 << 21  # positions handled at a time, so a very long text needs no more memory
 WORD, CONTEXT, TEXT = 1, 2, 0
 
 
@@ -47,27 +50,42 @@ def _distinct(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.n
     return values[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
-def context_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each byte of each word and the space after it, and where each word's keys begin.
+def plain_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that the model reads, and where each text's part begins; the last entry is the end.
 
-    A key holds the ``DEPTH`` bytes before, oldest first, then the byte itself. A-Z count as a-z.
+    Each part is ``DEPTH`` spaces, the words in lower case with a space after each, and the end mark.
+    The arguments are a chunk of texts and its words, as from ``find_words``.
     """
-    sizes = ends - starts + 1
-    first = np.cumsum(sizes) - sizes
-    inside = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    at = np.repeat(starts, sizes) + inside
-    text = np.append(data, np.uint8(0x20))
-    text = np.where((text >= 65) & (text <= 90), text + np.uint8(32), text)
-    now = np.where(inside == np.repeat(sizes, sizes) - 1, 0x20, text[np.minimum(at, len(data))])
-    keys = now.astype(np.int64)
-    for back in range(1, DEPTH + 1):
-        byte = np.where(inside >= back, text[np.maximum(at - back, 0)], 0x20)
-        keys |= byte.astype(np.int64) << (8 * back)
-    return keys, first
-
-
-def _end_key() -> int:
-    return int.from_bytes(b" " * DEPTH + bytes([END]), "big")
+    lengths = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    shift = (DEPTH + 1) * np.arange(len(first))
+    bounds = lengths[first] + shift
+    gaps = lengths[1:] - 1 + np.repeat(shift[:-1] + DEPTH, np.diff(first))
+    letters = np.ones(bounds[-1], bool)
+    letters[gaps] = False
+    letters[(bounds[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    letters[bounds[1:] - 1] = False
+    text = np.full(bounds[-1], 0x20, np.uint8)
+    solid = data[~SPACE[data]]
+    text[letters] = np.where((solid >= 65) & (solid <= 90), solid + np.uint8(32), solid)
+    text[bounds[1:] - 1] = END
+    return text, bounds
+
+
+def context_keys(text: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Keys of the bytes to predict, a block at a time: where the block begins, places in it, and their keys.
+
+    A key holds the ``DEPTH`` bytes before, oldest first, then the byte itself.
+    """
+    predicted = np.ones(len(text), bool)
+    predicted[(bounds[:-1, None] + np.arange(DEPTH)).ravel()] = False
+    for start in range(0, len(text), BLOCK):
+        before = min(start, DEPTH)
+        part = text[start - before:start + BLOCK].astype(np.int64)
+        keys = part.copy()
+        for back in range(1, DEPTH + 1):
+            keys[back:] |= part[:-back] << (8 * back)
+        places = np.flatnonzero(predicted[start:start + BLOCK])
+        yield start, places, keys[before:][places]
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -83,30 +101,30 @@ def _counts(docs: DataFrame) -> DataFrame:
             for kind, parts in held.items():
                 if parts:
                     keys, n = _distinct(*map(np.concatenate, zip(*parts)))
-                    keep = (n > 0) | (kind == CONTEXT)
-                    keys, n = keys[keep], n[keep]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(n)],
                                                      ["kind", "key", "n"])
                 parts.clear()
 
         for batch in batches:
-            trains = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+            trains = batch.column(2).to_numpy(zero_copy_only=False)
             done = 0
             for ids, data, offsets in text_chunks(iter([batch]), 4 << 20):
-                weight = trains[done:done + len(ids)]
+                learned = trains[done:done + len(ids)]
                 done += len(ids)
                 starts, ends, first = find_words(data, offsets)
                 words = hash_words(data, starts, ends).view(np.int64)
-                _, one, inverse = np.unique(words, return_index=True, return_inverse=True)
-                n = np.bincount(inverse, np.repeat(weight, np.diff(first)), len(one)).astype(np.int64)
-                keys, _ = context_keys(data, starts[one], ends[one])
-                held[WORD].append((words[one], n))
-                held[CONTEXT] += [_distinct(keys, np.repeat(n, ends[one] - starts[one] + 1)),
-                                  (np.array([_end_key()]), weight.sum(keepdims=True))]
-                size += len(one) + len(held[CONTEXT][-2][0])
-                if size > 3_000_000:
-                    yield from flush()
-                    size = 0
+                held[WORD].append(np.unique(words[np.repeat(learned, np.diff(first))], return_counts=True))
+                size += len(held[WORD][-1][0])
+                text, bounds = plain_texts(data, starts, ends, first)
+                of_learned = np.repeat(learned, np.diff(bounds))
+                for start, places, keys in context_keys(text, bounds):
+                    counted = of_learned[start + places]
+                    others = np.unique(keys[~counted])
+                    held[CONTEXT] += [np.unique(keys[counted], return_counts=True), (others, np.zeros(len(others), np.int64))]
+                    size += len(held[CONTEXT][-2][0]) + len(others)
+                    if size > 3_000_000:
+                        yield from flush()
+                        size = 0
         yield from flush()
 
     return docs.mapInArrow(run, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
@@ -189,61 +207,64 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     have; ``train_tokens``; ``base_score``, the log10 probability under smoothed token counts;
     ``score``, that under context-tree weighting; and ``bits_per_byte``, its code length.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+    docs = docs.select(F.col(id_col).alias("doc_id"),
                        F.col(text_col).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     counts = written(_counts(docs.select("doc_id", "text", "trains")), "corpus-counts")
     words, contexts = (counts.where(F.col("kind") == kind).select("key", "n") for kind in (WORD, CONTEXT))
-    ends = contexts.where(F.col("key") == _end_key()).agg(F.sum("n")).first()[0] or 0
+    ends = contexts.where(F.col("key").bitwiseAND(F.lit(255)) == END).agg(F.sum("n")).first()[0] or 0
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    total, distinct = total + ends, distinct + 1
+    total, distinct = total + ends, distinct + (ends > 0)
     room = total + 0.5 * (distinct + 1)
     codes = written(code_lengths(contexts).join(contexts, "key"), "code-lengths")
 
     size = max(codes.agg(F.sum("n")).first()[0] or 0, 1)
     shared = docs.sparkSession.sparkContext.broadcast((
         _arrays(words.where(F.col("n") >= total * COMMON_WORD), "n"),
-        _arrays(codes.where((F.col("n") >= size * COMMON_CONTEXT) | (F.col("key") == _end_key())), "log10p")))
+        _arrays(codes.where(F.col("n") >= size * COMMON_CONTEXT), "log10p")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common_codes = shared.value
-        end_code = _look_up(np.array([_end_key()]), common_codes)[0][0]
-        names = ["row", "kind", "key", "n", "known", "base", "code", "bytes"]
+        names = ["doc_id", "row", "kind", "key", "n", "known", "base", "code", "bytes"]
 
-        def rows(row, kind, key, n, known, base, code, size) -> pa.RecordBatch:
+        def rows(row, kind, key, n, known, base, code, size, named=None) -> pa.RecordBatch:
             m = len(row)
             return pa.RecordBatch.from_arrays(
-                [pa.array(row), pa.array(np.full(m, kind, np.int32)), pa.array(key), *[pa.array(np.asarray(x, np.int64)) for x in (n, known)],
+                [pa.nulls(m, doc_ids.type) if named is None else named, pa.array(row), pa.array(np.full(m, kind, np.int32)), pa.array(key), *[pa.array(np.asarray(x, np.int64)) for x in (n, known)],
                  pa.array(np.asarray(base, float)), pa.array(np.asarray(code, float)), pa.array(np.asarray(size, np.int64))], names)
 
         for ids, data, offsets in text_chunks(batches, 4 << 20):
+            ids, doc_ids = ids.flatten()
             ids = ids.to_numpy()
             starts, stops, first = find_words(data, offsets)
             hashes = hash_words(data, starts, stops).view(np.int64)
-            some, one, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+            some, inverse = np.unique(hashes, return_inverse=True)
             n, common = _look_up(some, common_words)
-            keys, begin = context_keys(data, starts[one], stops[one])
-            code, coded = _look_up(keys, common_codes)
             base = np.where(common, np.log10((n + 0.5) / room), 0)
-            length = stops[one] - starts[one] + 1
-            sums = np.stack([common, base, np.add.reduceat(code, begin) if len(one) else base, length], 1)
-            totals = np.concatenate([np.zeros((1, 4)), np.cumsum(sums[inverse], axis=0)])
+            totals = np.concatenate([np.zeros((1, 2)), np.cumsum(np.stack([common, base], 1)[inverse], axis=0)])
             totals = totals[first[1:]] - totals[first[:-1]]
-            yield rows(ids, TEXT, np.zeros(len(ids), np.int64), np.diff(first) + 1, totals[:, 0] + (ends > 0),
-                       totals[:, 1] + math.log10((ends + 0.5) / room), totals[:, 2] + end_code, totals[:, 3] + 1)
             owner = np.repeat(ids, np.diff(first))
             rare = ~common[inverse]
             yield rows(owner[rare], WORD, hashes[rare], *np.zeros((5, int(rare.sum()))))
-            open_keys = np.flatnonzero(~coded)
-            if len(open_keys):
-                word = np.searchsorted(begin, open_keys, "right") - 1
-                per_word = np.bincount(word, minlength=len(one))
-                times = per_word[inverse]
-                at = np.repeat(np.cumsum(per_word) - per_word, per_word * 0 + 1)[inverse]
-                pick = np.repeat(at - (np.cumsum(times) - times), times) + np.arange(int(times.sum()))
-                yield rows(np.repeat(owner, times), CONTEXT, keys[open_keys[pick]], *np.zeros((5, len(pick))))
-
-    parts = written(docs.select("row", "text").mapInArrow(
-        run, "row bigint, kind int, key bigint, n bigint, known bigint, base double, code double, bytes bigint"), "text-scores")
+            text, bounds = plain_texts(data, starts, stops, first)
+            code = np.zeros(len(ids))
+            for start, places, keys in context_keys(text, bounds):
+                some, inverse = np.unique(keys, return_inverse=True)
+                value, coded = _look_up(some, common_codes)
+                sums = np.concatenate([[0], np.cumsum(value[inverse])])
+                code += np.diff(sums[np.searchsorted(places, bounds - start)])
+                open_places = np.flatnonzero(~coded[inverse])
+                yield rows(ids[np.searchsorted(bounds, start + places[open_places], "right") - 1], CONTEXT, keys[open_places],
+                           *np.zeros((5, len(open_places))))
+            yield rows(ids, TEXT, np.zeros(len(ids), np.int64), np.diff(first) + 1, totals[:, 0] + (ends > 0),
+                       totals[:, 1] + math.log10((ends + 0.5) / room), code, np.diff(bounds) - DEPTH, doc_ids)
+
+    # Row numbers hold for one pass only, so ids travel with them instead of being joined afterwards.
+    numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("id"), "text")
+    schema = StructType([StructField("doc_id", docs.schema["doc_id"].dataType)])
+    for name, kind in {"row": "long", "kind": "integer", "key": "long", "n": "long", "known": "long", "base": "double",
+                       "code": "double", "bytes": "long"}.items():
+        schema = schema.add(name, kind)
+    parts = written(numbered.mapInArrow(run, schema), "text-scores")
     word_value = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / room)
     rare = (parts.where(F.col("kind") == WORD).select("row", "key").join(words, "key", "left")
             .select("row", F.when(F.col("n") > 0, 1).otherwise(0).alias("known"), word_value.alias("base"), F.lit(0.0).alias("code")))
@@ -251,9 +272,9 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
                .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("log10p").alias("code")))
     rest = rare.unionByName(unusual).groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "code")])
     whole = parts.where(F.col("kind") == TEXT).join(rest, "row", "left").select(
-        "row", F.col("n").alias("n_tokens"), "bytes",
+        "doc_id", F.col("n").alias("n_tokens"), "bytes",
         *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("known", "base", "code")])
-    return docs.select("row", "doc_id").join(whole, "row").select(
+    return whole.select(
         "doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         F.col("base").alias("base_score"), F.col("code").alias("score"),
         (-F.col("code") / math.log10(2) / F.col("bytes")).alias("bits_per_byte"))

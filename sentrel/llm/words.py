@@ -80,8 +80,8 @@ def text_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[by
 
 
 _ODD = 0x9E3779B97F4A7C15
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,7 +109,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ``data`` and ``offsets`` are as from ``text_chunks``. The third array has one more entry, the
     number of words.
     """
-    solid = ~_SPACE[data]
+    solid = ~SPACE[data]
     start, end = solid.copy(), solid.copy()
     start[1:] &= ~solid[:-1]
     end[:-1] &= ~solid[1:]
