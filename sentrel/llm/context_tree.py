@@ -30,13 +30,13 @@ from pyspark.sql.types import StructField, StructType
 
 from sentrel.llm.language_id import fold
 from sentrel.llm.storage import documents, written
-from sentrel.llm.words import SPACE, find_words, hash_words, text_chunks
+from sentrel.llm.words import SPACE, find_words, hash_words, mix, text_chunks
 
 DEPTH = 5
 # The shares of all words and of all bytes from which on a word or a context is broadcast: there are
-# at most 4,000,000 and 1,000,000 of them.
+# at most 4,000,000 of each.
 COMMON_WORD = 2.5e-7
-COMMON_CONTEXT = 1e-6
+COMMON_CONTEXT = 2.5e-7
 END = 0x0A
 BLOCK = 1 << 21  # positions handled at a time, so a very long text needs no more memory
 WORD, CONTEXT, TEXT = 1, 2, 0
@@ -200,6 +200,39 @@ def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np
     return np.where(found, table[1][at], 0), found
 
 
+class HashTable:
+    """Values by key for many look-ups at once.
+
+    Keys that meet in a slot leave one of them there; the others go to a further, smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._tables = []
+        while len(keys):
+            size = (2 * len(keys)).bit_length()
+            held, worth = np.full(1 << size, -1, np.int64), np.zeros(1 << size)
+            slots = self._slots(keys, size, len(self._tables))
+            held[slots] = keys
+            stays = held[slots] == keys
+            worth[slots[stays]] = values[stays]
+            self._tables.append((size, held, worth))
+            keys, values = keys[~stays], values[~stays]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, size: int, turn: int) -> np.ndarray:
+        return (mix(keys.view(np.uint64) + np.uint64(turn)) >> np.uint64(64 - size)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values of the keys, 0 where there is none, and the places of keys without a value."""
+        values, places = np.zeros(len(keys)), np.arange(len(keys))
+        for turn, (size, held, worth) in enumerate(self._tables):
+            slots = self._slots(keys, size, turn)
+            hit = held[slots] == keys
+            values[places[hit]] = worth[slots[hit]]
+            keys, places = keys[~hit], places[~hit]
+        return values, places
+
+
 def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text, learning from the rows where ``trains`` holds.
 
@@ -223,7 +256,7 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
         _arrays(codes.where(F.col("n") >= size * COMMON_CONTEXT), "log10p")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_words, common_codes = shared.value
+        common_words, common_codes = shared.value[0], HashTable(*shared.value[1])
         names = ["doc_id", "row", "kind", "key", "n", "known", "base", "code", "bytes"]
 
         def rows(row, kind, key, n, known, base, code, size, named=None) -> pa.RecordBatch:
@@ -248,11 +281,9 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
             text, bounds = plain_texts(data, starts, stops, first)
             code = np.zeros(len(ids))
             for start, places, keys in context_keys(text, bounds):
-                some, inverse = np.unique(keys, return_inverse=True)
-                value, coded = _look_up(some, common_codes)
-                sums = np.concatenate([[0], np.cumsum(value[inverse])])
+                value, open_places = common_codes.find(keys)
+                sums = np.concatenate([[0], np.cumsum(value)])
                 code += np.diff(sums[np.searchsorted(places, bounds - start)])
-                open_places = np.flatnonzero(~coded[inverse])
                 yield rows(ids[np.searchsorted(bounds, start + places[open_places], "right") - 1], CONTEXT, keys[open_places],
                            *np.zeros((5, len(open_places))))
             yield rows(ids, TEXT, np.zeros(len(ids), np.int64), np.diff(first) + 1, totals[:, 0] + (ends > 0),

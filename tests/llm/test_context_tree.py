@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,9 +83,16 @@ def test_without_training_texts_nothing_is_known(texts):
         assert row["bits_per_byte"] == pytest.approx(8)
 
 
+def test_hash_table_finds_each_key():
+    keys = np.arange(0, 60_000, 3, dtype=np.int64) << 20
+    values, missing = context_tree.HashTable(keys, keys / 7).find(np.concatenate([keys, keys + 1]))
+    assert (values == np.concatenate([keys / 7, np.zeros(len(keys))])).all()
+    assert (missing == np.arange(len(keys), 2 * len(keys))).all()
+
+
 def test_blocks_join_without_a_seam(monkeypatch):
-    data = context_tree.np.frombuffer("one two  threeFour".encode(), "uint8")
-    words = context_tree.find_words(data, context_tree.np.array([0, 8, 8, len(data)]))
+    data = np.frombuffer("one two  threeFour".encode(), "uint8")
+    words = context_tree.find_words(data, np.array([0, 8, 8, len(data)]))
     text, bounds = context_tree.plain_texts(data, *words)
     pad = b" " * DEPTH
     assert text.tobytes() == pad + b"one two \n" + pad + b"\n" + pad + b"threefour \n" and bounds[-1] == len(text)
