@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sentrel.functions.text import pair_text, whitespace_tokenizer
 from sentrel.functions.vectors import vector_element
 from sentrel.operators.labels import is_binary_label
+from sentrel.operators.solver import solver_rows
 
 NUM_FEATURES = 1000
 MAX_ITER = 100
@@ -71,7 +72,7 @@ def fit_penalties(train: DataFrame, reg_params: tuple[float, ...], num_features:
     counts = term_counts(train, num_features).persist()
     try:
         shared = Pipeline(stages=[idf_stage(), StringIndexer(inputCol="label", outputCol="indexedLabel")]).fit(counts)
-        rows = shared.transform(counts)
+        rows = solver_rows(shared.transform(counts))
         for reg_param in reg_params:
             solver = LogisticRegression(featuresCol="features", labelCol="indexedLabel", maxIter=max_iter,
                                         regParam=reg_param, elasticNetParam=0.0, tol=tol,

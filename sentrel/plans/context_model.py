@@ -23,6 +23,7 @@ from sentrel.functions.text import normalised_word, word_token_array
 from sentrel.functions.vectors import vector_element
 from sentrel.operators import metrics
 from sentrel.operators.labels import is_binary_label
+from sentrel.operators.solver import solver_rows
 from sentrel.plans.models import load_model, model_path, save_model
 from sentrel.session import build_session
 from sentrel.sources.splits import EVAL_SPLITS, REQUIRED_COLUMNS, for_each_split, read_split, scan_split_dir
@@ -64,7 +65,7 @@ def fit_context(train: DataFrame) -> PipelineModel:
             IDF(inputCol="common_counts", outputCol="common_weights"),
             VectorAssembler(inputCols=["n_common", "overlap", "cover", "common_weights"], outputCol="compared"),
             LogisticRegression(featuresCol="compared", labelCol="target", regParam=PENALTY, family="binomial"),
-        ]).fit(rows)
+        ]).fit(solver_rows(rows))
     finally:
         rows.unpersist()
 
