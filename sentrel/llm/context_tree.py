@@ -7,9 +7,10 @@ binary decisions. For each context of each depth, a decision has a Krichevsky-Tr
 estimate, and context-tree weighting mixes the depths by how well each
 one codes the training text.
 
-The tree is a table of counts, summed level by level from the longest contexts to the
-empty one; the mixture is then carried back down. Both grow with the corpus, so they
-stay distributed. Scoring uses the common part of the tables from a broadcast whose
+Counts are summed level by level from the longest contexts to the empty one; the mixture is
+then carried back down. Both grow with the corpus, so they stay distributed: contexts that share
+their last ``STEM`` bytes meet in one task, which handles the levels below, and only the nodes of
+the levels above are tables. Scoring uses the common part of the tables from a broadcast whose
 size ``COMMON_WORD`` and ``COMMON_CONTEXT`` bound, and a shuffle join for the rest.
 
 A null text counts as empty: it has only the end mark. Repeated rows are learned from and
@@ -20,7 +21,7 @@ no training text have no say; without any training text each decision is even.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ DEPTH = 5
 # at most 4,000,000 of each.
 COMMON_WORD = 2.5e-7
 COMMON_CONTEXT = 2.5e-7
+STEM = 3  # so at most 2**24 contexts with their next byte must meet in one task, however large the corpus
 END = 0x0A
 BLOCK = 1 << 21  # positions handled at a time, so a very long text needs no more memory
 WORD, CONTEXT, TEXT = 1, 2, 0
@@ -130,39 +132,100 @@ def _counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: Column | np.ndarray, log: Callable) -> Column | np.ndarray:
     """Natural logarithm of the gamma function for ``x`` of 0.5 and more, by Stirling's series."""
     y = x + 6
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
-    return series - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+    series = (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    return series - log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def _block_code(zeros: str, ones: str) -> Column:
+def _block_code(zeros: Column | np.ndarray, ones: Column | np.ndarray, log: Callable) -> Column | np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to all decisions of a node."""
-    a, b = F.col(zeros), F.col(ones)
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1.0) - math.log(math.pi)
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
 
 
-def _decisions(contexts: DataFrame) -> DataFrame:
-    """Eight rows per ``key``: ``node``, the context with the bits before the decision, and ``bit``."""
-    bits = contexts.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return bits.select(
-        "key", "n", F.expr("key - (key & 255) + (shiftleft(1, k) | shiftright(int(key & 255), 8 - k))").alias("node"),
-        F.expr("shiftright(int(key & 255), 7 - k) & 1").alias("bit"))
+class Subtrees:
+    """The levels from whole contexts up to stems, for all contexts of some stems.
+
+    ``keys`` are contexts with their next byte and ``n`` their counts. Each key has eight decisions. The node of
+    a decision is the context with the bits before it. ``stems`` has the nodes of the uppermost level.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        k, byte = np.arange(8), keys[:, None] & 255
+        self._bits = byte >> (7 - k) & 1
+        nodes, place = np.unique(keys[:, None] - byte + (1 << k | byte >> (8 - k)), return_inverse=True)
+        self._place = place.ravel()
+        zeros, ones = (np.bincount(self._place, (n[:, None] * (self._bits == bit)).ravel()) for bit in (0, 1))
+        code, share = _block_code(zeros, ones, np.log), np.ones(len(nodes))
+        self._levels = []
+        for depth in reversed(range(STEM, DEPTH)):
+            nodes, above = np.unique(nodes & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            self._levels.append((zeros, ones, share, above))
+            zeros, ones, split = (np.bincount(above, x) for x in (zeros, ones, code))
+            own = _block_code(zeros, ones, np.log)
+            code = np.logaddexp(own, split) - math.log(2)
+            share = 1 / (1 + np.exp(np.minimum(split - own, 700)))
+        self.stems = {"node": nodes, "zeros": zeros.astype(np.int64), "ones": ones.astype(np.int64), "code": code, "share": share}
+
+    def log10p(self, p: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Log probability of each key's next byte, from the mixture down to each node of ``stems``."""
+        for zeros, ones, share, above in reversed(self._levels):
+            share = np.where(zeros + ones > 0, share, 0)
+            p, rest = p[above] + rest[above] * share * (ones + 0.5) / (zeros + ones + 1), rest[above] * (1 - share)
+        one = np.where(rest < 1, p / np.where(rest < 1, 1 - rest, 1), 0.5)[self._place].reshape(-1, 8)
+        chance = np.where(self._bits == 1, one, 1 - one)
+        return np.log10(np.where(chance > 0, chance, 1)).sum(axis=1)  # rounding can leave none; then the decision is left out
+
+
+def whole_stems(batches: Iterator[pa.RecordBatch], size: int = 1 << 17) -> Iterator[list[np.ndarray]]:
+    """The columns of about ``size`` rows at a time; rows that share a stem, the first column, come together.
+
+    The rows are sorted by stem.
+    """
+    held, rows, enough = [], 0, size
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            stems = table.column(0).to_numpy()
+            cut = int(np.searchsorted(stems, stems[-1]))
+            if cut:
+                yield [column.to_numpy() for column in table.slice(0, cut).columns[1:]]
+            held, rows = table.slice(cut).to_batches(), rows - cut
+            enough = max(size, 2 * rows)
+    if rows:
+        yield [column.to_numpy() for column in pa.Table.from_batches(held).columns[1:]]
+
+
+def _by_stem(rows: DataFrame) -> DataFrame:
+    """``rows`` with the stem of ``key`` before them, each stem's together."""
+    stem = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * STEM) - 1)).alias("stem")
+    return rows.select(stem, "*").repartition("stem").sortWithinPartitions("stem")
 
 
 def code_lengths(contexts: DataFrame) -> DataFrame:
-    """``key, log10p``: the log probability of each context's next byte, from ``key, n``."""
-    decisions = _decisions(contexts)
-    levels = [written(
-        decisions.groupBy("node").agg(F.sum(F.expr("n * (1 - bit)")).alias("zeros"), F.sum(F.expr("n * bit")).alias("ones"))
-        .withColumn("code", _block_code("zeros", "ones")).withColumn("share", F.lit(1.0)), "context-nodes")]
-    for depth in reversed(range(DEPTH)):
+    """``key, n, log10p``: the log probability of each context's next byte, from ``key, n``."""
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in whole_stems(batches):
+            yield pa.RecordBatch.from_pydict(Subtrees(keys, n).stems)
+
+    def carry_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, p, rest in whole_stems(batches):
+            stems, below = np.flatnonzero(n < 0), n >= 0
+            stems = stems[np.argsort(keys[stems])]
+            keys, n = keys[below], n[below]
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n, "log10p": Subtrees(keys, n).log10p(p[stems], rest[stems])})
+
+    levels = [written(_by_stem(contexts.select("key", "n")).mapInArrow(
+        sum_up, "node bigint, zeros bigint, ones bigint, code double, share double"), "context-nodes")]
+    for depth in reversed(range(STEM)):
         parent = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("node")
-        own = _block_code("zeros", "ones")
         levels.append(written(
             levels[-1].groupBy(parent).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("code").alias("split"))
-            .withColumn("own", own)
+            .withColumn("own", _block_code(F.col("zeros"), F.col("ones"), F.log))
             .withColumn("code", F.greatest("own", "split") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("split")))) - math.log(2))
             .withColumn("share", 1 / (1 + F.exp(F.least(F.col("split") - F.col("own"), F.lit(700.0)))))
             .drop("own", "split"), "context-nodes"))
@@ -178,9 +241,10 @@ def code_lengths(contexts: DataFrame) -> DataFrame:
         mixed = level.join(above, F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1)) == F.col("above")).select(
             "node", (F.col("p") + F.col("rest") * F.col("share") * F.col("estimate")).alias("p"),
             (F.col("rest") * (1 - F.col("share"))).alias("rest"))
-    one = F.when(F.col("rest") < 1, F.col("p") / (1 - F.col("rest"))).otherwise(0.5)
-    return (decisions.join(mixed.select("node", one.alias("one")), "node")
-            .groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("log10p")))
+    # A count of -1 marks the nodes, which travel with the contexts below them.
+    nodes = mixed.select(F.col("node").alias("key"), F.lit(-1).cast("bigint").alias("n"), "p", "rest")
+    rows = contexts.select("key", "n", F.lit(0.0).alias("p"), F.lit(0.0).alias("rest")).unionByName(nodes)
+    return _by_stem(rows).mapInArrow(carry_down, "key bigint, n bigint, log10p double")
 
 
 def _arrays(df: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -248,7 +312,7 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + ends, distinct + (ends > 0)
     room = total + 0.5 * (distinct + 1)
-    codes = written(code_lengths(contexts).join(contexts, "key"), "code-lengths")
+    codes = written(code_lengths(contexts), "code-lengths")
 
     size = max(codes.agg(F.sum("n")).first()[0] or 0, 1)
     shared = docs.sparkSession.sparkContext.broadcast((

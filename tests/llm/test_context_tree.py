@@ -7,6 +7,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,32 @@ def test_scores_equal_a_plain_version(texts):
     assert got[0] == pytest.approx(got[2]) and got[0] > got[1] + 1  # the same words in another order
 
 
+def test_tree_needs_fewer_rows_than_it_has_contexts(spark, monkeypatch):
+    random = np.random.default_rng(1)  # made-up words
+    texts = [(i, "".join(random.choice(list("abcdefgh "), 500))) for i in range(40)]
+    sizes = {"corpus-counts": 0, "context-nodes": 0}
+
+    def written(df, name):
+        table = plain_written(df, name)
+        if name in sizes:
+            sizes[name] += table.count()
+        return table
+
+    plain_written = context_tree.written
+    monkeypatch.setattr(context_tree, "written", written)
+    context_tree.score(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True))
+    assert 0 < sizes["context-nodes"] < sizes["corpus-counts"]
+
+
+@pytest.mark.parametrize("size", [1, 4, 100])
+def test_rows_of_a_stem_stay_together(size):
+    stems = np.repeat([1, 2, 5, 6], [3, 1, 7, 2])
+    table = pa.table({"stem": stems, "key": np.arange(len(stems))})
+    parts = [keys for keys, in context_tree.whole_stems(iter(table.to_batches(max_chunksize=2)), size)]
+    assert np.concatenate(parts).tolist() == list(range(len(stems)))
+    assert sum(len(set(stems[keys])) for keys in parts) == 4
+
+
 def test_without_training_texts_nothing_is_known(texts):
     for row in context_tree.score(texts, F.lit(False)).collect():
         assert (row["n_known"], row["train_tokens"], row["base_score"]) == (0, 0, 0)
