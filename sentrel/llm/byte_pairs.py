@@ -3,11 +3,13 @@
 A text is cut into chunks by the vocabulary's split pattern. In each chunk the
 symbols form a doubly linked list, and a priority queue holds the possible
 merges by rank, leftmost first. An entry whose symbols have changed since it
-was queued is stale and skipped. Decoding concatenates vocabulary strings.
+was queued is stale and skipped. Most chunks are too short for a queue to pay; there the
+best merge is looked up among all pairs. Decoding concatenates vocabulary strings.
 
 Chunks repeat, so their ids are cached. So are those of whatever stands between two spaces, because
-a space after anything but white space always starts a chunk. A null text gives no ids, and no ids
-give an empty text. The work is per document; nothing is shuffled.
+a space after anything but white space always starts a chunk. If that is a single chunk, it is kept
+once, because every Python worker of an executor has caches of its own. A null text gives no ids, and
+no ids give an empty text. The work is per document; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 GONE = 1 << 40
+# Symbols up to which a chunk is merged without a queue.
+SHORT = 24
+# Words after which a cache starts afresh, see WordCache.
+CACHED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -70,8 +76,8 @@ class BytePairs:
         self._split = regex.compile(SPLIT)
         names = "|".join(regex.escape(s) for s in sorted(self.added, key=len, reverse=True))
         self._added = regex.compile(f"({names})") if names else None
-        self.chunks = WordCache(self._chunk_ids, 400_000)
-        self.pieces = WordCache(self._piece_ids, 400_000)
+        self.chunks = WordCache(self._chunk_ids, CACHED)
+        self.pieces = WordCache(self._piece_ids, CACHED)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply all merges to the ids of a chunk's bytes.
@@ -81,6 +87,8 @@ class BytePairs:
         """
         ranks, merged = self.ranks, self.merged
         n = len(symbols)
+        if n <= SHORT:
+            return self._merge_short(symbols)
         queue = [ranks[pair] << 32 | i for i, pair in enumerate(
             [a << 17 | b for a, b in zip(symbols, symbols[1:])]) if pair in ranks]
         if not queue:
@@ -104,6 +112,20 @@ class BytePairs:
                 heappush(queue, found << 32 | h)
         return [s for s in symbols if s != GONE]
 
+    def _merge_short(self, symbols: list[int]) -> list[int]:
+        """The same merges for a chunk so short that looking through all its pairs beats a queue."""
+        rank_of, merged = self.ranks.get, self.merged
+        ranks = [rank_of(a << 17 | b, GONE) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (rank := min(ranks)) != GONE:
+            i = ranks.index(rank)
+            symbols[i] = new = merged[rank]
+            del symbols[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] << 17 | new, GONE)
+            if i < len(ranks):
+                ranks[i] = rank_of(new << 17 | symbols[i + 1], GONE)
+        return symbols
+
     def _chunk_ids(self, chunk: str) -> bytes:
         return array("i", self.merge([self.byte_ids[b] for b in chunk.encode()])).tobytes()
 
@@ -112,7 +134,13 @@ class BytePairs:
 
     def _piece_ids(self, piece: str) -> bytes | None:
         """Ids of a space and ``piece``, or none if white space may go on behind it."""
-        return self._split_ids(" " + piece) if piece and not piece[-1].isspace() else None
+        if not piece or piece[-1].isspace():
+            return None
+        first, *rest = self._split.findall(" " + piece)
+        if not rest:
+            return self._chunk_ids(first)
+        ids = self.chunks[first] if first[-1].isspace() else self.pieces[first[1:]]
+        return ids + b"".join(map(self.chunks.__getitem__, rest))
 
     def _text_ids(self, text: str) -> bytes:
         first, *pieces = text.split(" ")
